@@ -2,12 +2,13 @@
 
 Jobs that write intermediate results (stream checkpoints, sink folders,
 exported files) place them under the cluster's shared checkpoint folder, named
-by ``spark.checkpoint.dir``.  Nothing is written to a machine-local temporary
-folder.
+by ``spark.checkpoint.dir``.  On a cluster nothing is written to a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,10 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Reads the folder Spark was started with (``spark.checkpoint.dir``) or one
-    set later through ``SparkContext.setCheckpointDir``.  Raises when neither
-    is set: a job must not fall back to a folder only one machine can see.
+    set later through ``SparkContext.setCheckpointDir``.  When neither is set,
+    a local-mode session (one machine, so every executor sees its disk) gets
+    a fresh folder of its own; a cluster session raises, because a job must
+    not fall back to a folder only one machine can see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamtable-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 

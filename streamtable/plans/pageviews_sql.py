@@ -110,3 +110,9 @@ LATEST_USERS_SQL = "WITH " + PROFILE_VERSIONS + """
 SELECT userid, registertime, gender, regionid, "timestamp" AS updated_at FROM (
   SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY userid ORDER BY "offset" DESC) = 1)
 WHERE NOT deleted"""
+
+VIEWS_PER_MINUTE_SQL = ("WITH " + CONFORMING_VIEWS + """
+SELECT time_bucket(INTERVAL 60 SECOND, "timestamp") AS window_start,
+       time_bucket(INTERVAL 60 SECOND, "timestamp") + INTERVAL 60 SECOND AS window_end,
+       count(*) AS views
+FROM views GROUP BY ALL""")
