@@ -31,6 +31,8 @@ from streamtable.streaming.runner import emitted, run_batches, run_file_sink
 from streamtable.streaming.table_join import table_join_stream
 
 PROFILE_COLUMNS = ["registertime", "gender", "regionid", "timestamp"]
+#: Files each topic source takes per micro-batch.
+FILES_PER_TRIGGER = 100
 
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str, per_trigger: int | None = None,
@@ -42,13 +44,14 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str, per_trigger: int
 # ----------------------------------------------------------------- scans
 
 
-def topic_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The messages topic read continuously; stopped after its first
     micro-batch and resumed from the checkpoint."""
     folder = work_folder(spark, "topic_stream_scan")
 
     def query() -> DataFrame:
-        return topic_stream(spark, data_dir, "message_log", 1).select(
+        return topic_stream(spark, data_dir, "message_log", files_per_trigger).select(
             "partition", "offset", "timestamp", F.col("key_text").alias("key"),
             F.col("value_text").alias("value"))
 
@@ -60,18 +63,21 @@ def topic_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- users
 
 
-def user_versions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_versions_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     # Picking the highest offset is insensitive to copies, so no dedupe state.
-    return PV.profile_versions(topic_stream(spark, data_dir, "user_profiles", distinct=False))
+    return PV.profile_versions(topic_stream(spark, data_dir, "user_profiles", files_per_trigger,
+                                            distinct=False))
 
 
-def users_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_changelog_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The user table's updates as a changelog (update mode), folded.
 
     Each micro-batch emits one row per touched key with its current latest
     version, a delete as a row flagged ``deleted`` with null fields.
     """
-    updates = latest_by_key(user_versions_stream(spark, data_dir), ["userid"], ["offset"],
+    updates = latest_by_key(user_versions_stream(spark, data_dir, files_per_trigger), ["userid"], ["offset"],
                             PROFILE_COLUMNS + ["deleted"])
     folder = work_folder(spark, "users_changelog_stream")
     run = run_batches(updates, folder + "/out", folder + "/checkpoint", mode="update")
@@ -80,7 +86,8 @@ def users_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("timestamp").alias("updated_at"))
 
 
-def users_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_table_upsert(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stored latest-profile table maintained by upserting each micro-batch.
 
     Batch ``N`` merges its changes into version ``N - 1`` of the table and
@@ -111,7 +118,7 @@ def users_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     versions: list[int] = []
     for first in (True, False):
-        q = (user_versions_stream(spark, data_dir).writeStream
+        q = (user_versions_stream(spark, data_dir, files_per_trigger).writeStream
              .option("checkpointLocation", folder + "/checkpoint").foreachBatch(upsert)
              .trigger(availableNow=True).start())
         if first:
@@ -130,17 +137,19 @@ def users_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- page views
 
 
-def late_view_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_view_revision(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Views per minute as a stream with no watermark (update mode), folded:
     a late record revises its own window."""
-    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews"))
+    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger))
     counts = tumbling_count(views, "timestamp", "1 minute", [], "views")
     folder = work_folder(spark, "late_view_revision")
     run = run_batches(counts, folder + "/out", folder + "/checkpoint", mode="update")
     return latest_by_key(emitted(spark, run), ["window_start"], ["_epoch"], ["window_end", "views"])
 
 
-def json_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_file_export(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The enriched view stream written as JSON-lines files and read back.
 
     The enriched views are persisted as topic ``pageviews_enriched``; a
@@ -152,7 +161,7 @@ def json_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
                  folder + "/pageviews_enriched", "pageviews_enriched")
 
     def query() -> DataFrame:
-        rec = read_topic_stream(spark, folder + "/pageviews_enriched", 2)
+        rec = read_topic_stream(spark, folder + "/pageviews_enriched", files_per_trigger)
         return rec.select(F.from_json(rec["value"].cast("string"), PV.ENRICHED_SCHEMA).alias("r")
                           ).select("r.*")
 
@@ -161,11 +170,13 @@ def json_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PV.ENRICHED_SCHEMA).json(folder + "/out")
 
 
-def _enrichment_stream(spark: SparkSession, data_dir: str, control: str,
+def _enrichment_stream(spark: SparkSession, data_dir: str, control: str, files_per_trigger: int,
                        lateness: str = "3 hours") -> DataFrame:
-    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", 1, distinct=False))
+    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger,
+                                             distinct=False))
     views = views.withColumnRenamed("userid", "view_userid")
-    versions = PV.profile_versions(topic_stream(spark, data_dir, "user_profiles", 1, distinct=False))
+    versions = PV.profile_versions(topic_stream(spark, data_dir, "user_profiles", files_per_trigger,
+                                                distinct=False))
     versions = versions.select(F.col("userid").alias("p_userid"), "timestamp",
                                F.col("partition").alias("p_partition"),
                                F.col("offset").alias("p_offset"), "registertime",
@@ -189,7 +200,8 @@ def _control_folder(spark: SparkSession, folder: str) -> str:
     return control
 
 
-def pageview_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_enrichment_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The as-of enrichment run live over both topics (append mode).
 
     Views are held until both inputs have passed their time, so a late
@@ -198,10 +210,10 @@ def pageview_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "pageview_enrichment_stream")
     control = _control_folder(spark, folder)
-    query = _enrichment_stream(spark, data_dir, control).select(*PV.ENRICHED_COLUMNS)
+    query = _enrichment_stream(spark, data_dir, control, files_per_trigger).select(*PV.ENRICHED_COLUMNS)
     run = run_batches(query, folder + "/out", folder + "/checkpoint", mode="append")
     end_of_input(spark, control)
-    query = _enrichment_stream(spark, data_dir, control).select(*PV.ENRICHED_COLUMNS)
+    query = _enrichment_stream(spark, data_dir, control, files_per_trigger).select(*PV.ENRICHED_COLUMNS)
     run = run_batches(query, folder + "/out", folder + "/checkpoint", mode="append", run=run)
     return emitted(spark, run).drop("_epoch")
 
@@ -225,7 +237,8 @@ def _session_conf(spark: SparkSession, key: str, value: str):
 _CHAINED_STATE_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
 
 
-def region_counts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_counts_resume(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Region window counts over the live enrichment, stopped after the first
     micro-batch and resumed from the checkpoint; the folded counts keep the
     groups above one view."""
@@ -233,7 +246,7 @@ def region_counts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     control = _control_folder(spark, folder)
 
     def run(prev=None, first=False):
-        e = _enrichment_stream(spark, data_dir, control)
+        e = _enrichment_stream(spark, data_dir, control, files_per_trigger)
         q = tumbling_count(e, "timestamp", "30 seconds", ["gender", "regionid"], "numusers")
         with _session_conf(spark, _CHAINED_STATE_CHECK, "false"):
             return run_batches(q, folder + "/out", folder + "/checkpoint", mode="update",
@@ -252,11 +265,12 @@ def region_counts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- orders
 
 
-def order_shipment_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_shipment_join_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The order-shipment interval join over both topics as streams, with no
     lateness limit (append mode; both sides kept as state)."""
-    o = O.orders(topic_stream(spark, data_dir, "new_orders", 1))
-    s = O.shipments(topic_stream(spark, data_dir, "shipments", 1))
+    o = O.orders(topic_stream(spark, data_dir, "new_orders", files_per_trigger))
+    s = O.shipments(topic_stream(spark, data_dir, "shipments", files_per_trigger))
     folder = work_folder(spark, "order_shipment_join_stream")
     run_file_sink(O.pair_orders_shipments(o, s), "parquet", folder + "/out", folder + "/checkpoint")
     return spark.read.parquet(folder + "/out")
@@ -265,10 +279,13 @@ def order_shipment_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- warehouses
 
 
-def warehouse_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_join_changelog(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The warehouse table-table join as a stream of revisions, folded."""
-    loc = W.location_versions(topic_stream(spark, data_dir, "warehouse_locations", 1, distinct=False))
-    size = W.size_versions(topic_stream(spark, data_dir, "warehouse_sizes", 1, distinct=False))
+    loc = W.location_versions(topic_stream(spark, data_dir, "warehouse_locations", files_per_trigger,
+                                                 distinct=False))
+    size = W.size_versions(topic_stream(spark, data_dir, "warehouse_sizes", files_per_trigger,
+                                            distinct=False))
     changes = table_join_stream(loc, size, "warehouse_id", "offset", "deleted",
                                 ["city", "country"], ["square_footage"])
     folder = work_folder(spark, "warehouse_join_changelog")
@@ -280,14 +297,15 @@ def warehouse_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- catalog
 
 
-def named_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_relations(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Registers the decoded page-view stream and the user table under names
     that SQL can query, and lists what is registered.
 
     A scratch name is registered and dropped to show that a dropped name is
     no longer listed.
     """
-    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews")).select(
+    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger)).select(
         "viewtime", "userid", "pageid")
     users = PV.users_latest(spark, data_dir).select("registertime", "gender", "regionid", "userid")
     views.createOrReplaceTempView("pageviews_original")

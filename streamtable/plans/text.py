@@ -20,11 +20,14 @@ from streamtable.sources.topics import distinct_records, read_topic_stream, with
 from streamtable.streaming.runner import emitted, last_result, run_batches, run_file_sink
 
 RECORD = ["topic", "partition", "offset"]
+#: Files the text source takes per micro-batch.
+FILES_PER_TRIGGER = 100
 
 
-def text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Distinct text-line records as a stream, value as ``value_text``."""
-    return with_text(distinct_records(read_topic_stream(spark, table_path(data_dir, "text_lines"))))
+    path = table_path(data_dir, "text_lines")
+    return with_text(distinct_records(read_topic_stream(spark, path, files_per_trigger)))
 
 
 def words(lines: DataFrame) -> DataFrame:
@@ -92,34 +95,38 @@ def word_count_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.drop("timestamp")
 
 
-def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_frequency(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Running count of every word, as the final complete-mode result."""
     folder = work_folder(spark, "word_frequency")
-    run = run_batches(word_counts(text_stream(spark, data_dir)), folder + "/out",
+    run = run_batches(word_counts(text_stream(spark, data_dir, files_per_trigger)), folder + "/out",
                       folder + "/checkpoint", mode="complete")
     return last_result(spark, run)
 
 
-def word_frequency_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_frequency_updates(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The word count in update mode, folded: the last emitted count per word."""
     folder = work_folder(spark, "word_frequency_updates")
-    run = run_batches(word_counts(text_stream(spark, data_dir)), folder + "/out",
+    run = run_batches(word_counts(text_stream(spark, data_dir, files_per_trigger)), folder + "/out",
                       folder + "/checkpoint", mode="update")
     return latest_by_key(emitted(spark, run), ["word"], ["_epoch"], ["count"])
 
 
-def running_digit_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_digit_sum(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """One global running sum of each line's digit number (complete mode)."""
-    lines = text_stream(spark, data_dir)
+    lines = text_stream(spark, data_dir, files_per_trigger)
     total = lines.agg(F.sum(X.digits_number(F.col("value_text"))).alias("value"))
     folder = work_folder(spark, "running_digit_sum")
     run = run_batches(total, folder + "/out", folder + "/checkpoint", mode="complete")
     return last_result(spark, run)
 
 
-def line_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_stream_scan(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Text lines read as a stream of one text column, written by a file sink."""
-    lines = text_stream(spark, data_dir).select(*RECORD, F.col("value_text").alias("value"))
+    lines = text_stream(spark, data_dir, files_per_trigger).select(*RECORD, F.col("value_text").alias("value"))
     folder = work_folder(spark, "line_stream_scan")
     run_file_sink(lines, "parquet", folder + "/out", folder + "/checkpoint")
     return spark.read.parquet(folder + "/out")
