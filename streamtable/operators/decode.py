@@ -56,7 +56,7 @@ def delimited(text: Column, fields: list[tuple[str, str]], sep: str = ",") -> De
     return Decoded(out, reason.isNull(), reason)
 
 
-def json_fields(text: Column, fields: dict[str, str], parsed: Column | None = None) -> Decoded:
+def json_fields(text: Column, fields: dict[str, str], parsed: Column) -> Decoded:
     """A JSON object value read by a declared schema.
 
     ``fields`` maps a dotted path to a kind (``integer``, ``int32``,
@@ -65,8 +65,9 @@ def json_fields(text: Column, fields: dict[str, str], parsed: Column | None = No
     record fits when the value is a JSON object and every declared field that
     is present has its kind.  ``reason`` is ``null_value``, ``not_json``,
     ``not_object`` or ``type:<path>`` for the first field of the wrong kind.
+    ``parsed`` is the parsed ``text`` (see
+    :func:`streamtable.functions.json.with_parsed`).
     """
-    parsed = J.parse(text) if parsed is None else parsed
     reason = (F.when(text.isNull(), F.lit("null_value"))
               .when(parsed.isNull(), F.lit("not_json"))
               .when(~J.is_object(text, parsed), F.lit("not_object")))

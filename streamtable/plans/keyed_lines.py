@@ -32,7 +32,7 @@ def keyed_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_lines_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and key, the latest ``a,b`` pair of 32-bit integers."""
-    rows = keyed(topic_text(spark, data_dir, "keyed_lines"))
+    rows = keyed(topic_text(spark, data_dir, "keyed_lines", distinct=False))
     d = decode.delimited(F.col("value"), PAIR_FIELDS)
     pairs = rows.select("topic", "key", "timestamp", "partition", "offset",
                         d.fields["a"].alias("a"), d.fields["b"].alias("b"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.config import work_folder
+from streamtable.functions import json as J
 from streamtable.operators import decode
 from streamtable.operators.joins import interval_join
 from streamtable.operators.records import tag_by
@@ -30,8 +31,9 @@ ORDER_COLUMNS = ["ordertime", "orderid", "itemid", "orderunits", "address"]
 
 def decoded(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Records whose value fits ``fields``, with the fields as typed columns."""
-    d = decode.json_fields(F.col("value_text"), fields)
-    return (records.select("partition", "offset", "timestamp",
+    d = decode.json_fields(F.col("value_text"), fields, F.col("_json"))
+    parsed = J.with_parsed(records, F.col("value_text"))
+    return (parsed.select("partition", "offset", "timestamp",
                            *[c.alias(n) for n, c in d.fields.items()], d.fits.alias("_fits"))
             .where("_fits").drop("_fits"))
 

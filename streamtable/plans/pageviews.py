@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.config import work_folder
+from streamtable.functions import json as J
 from streamtable.functions.time import epoch_ms
 from streamtable.operators import decode
 from streamtable.operators.joins import as_of_join
@@ -54,9 +55,10 @@ def profile_versions(records: DataFrame) -> DataFrame:
     field of the wrong kind are skipped: they are not versions at all.
     Records with a null key are ignored.
     """
-    d = decode.json_fields(F.col("value_text"), PROFILE_FIELDS)
+    d = decode.json_fields(F.col("value_text"), PROFILE_FIELDS, F.col("_json"))
     deleted = F.col("value").isNull()
-    return (records.where(F.col("key").isNotNull())
+    keyed = J.with_parsed(records.where(F.col("key").isNotNull()), F.col("value_text"))
+    return (keyed
             .select(F.col("key_text").alias("userid"), "partition", "offset", "timestamp",
                     *[F.when(~deleted, c).alias(n) for n, c in d.fields.items()],
                     deleted.alias("deleted"), d.fits.alias("_fits"))
@@ -89,7 +91,7 @@ def enrich(views: DataFrame, versions: DataFrame) -> DataFrame:
 
 def enriched_views(spark: SparkSession, data_dir: str) -> DataFrame:
     views = conforming_views(topic_text(spark, data_dir, "pageviews"))
-    versions = profile_versions(topic_text(spark, data_dir, "user_profiles"))
+    versions = profile_versions(topic_text(spark, data_dir, "user_profiles", distinct=False))
     return enrich(views, versions)
 
 
@@ -200,5 +202,5 @@ def latest_profiles(records: DataFrame) -> DataFrame:
 
 def users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest profile; last to arrive wins, deletes applied."""
-    return latest_profiles(topic_text(spark, data_dir, "user_profiles")).select(
+    return latest_profiles(topic_text(spark, data_dir, "user_profiles", distinct=False)).select(
         "userid", "registertime", "gender", "regionid", "updated_at")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtable.functions import json as J
 from streamtable.operators import decode
 from streamtable.operators.joins import latest_join
 from streamtable.operators.tables import latest_by_key
@@ -27,7 +28,8 @@ def versions(records: DataFrame, fields: dict[str, str], keep: list[str]) -> Dat
 
     A null value is a delete; a value that does not fit ``fields`` is skipped.
     """
-    d = decode.json_fields(F.col("value_text"), fields)
+    d = decode.json_fields(F.col("value_text"), fields, F.col("_json"))
+    records = J.with_parsed(records, F.col("value_text"))
     wid = F.trim(F.col("key_text"))
     wid = F.when(wid.rlike(decode.INTEGER_TEXT), wid.try_cast("int"))
     deleted = F.col("value").isNull()
@@ -52,9 +54,9 @@ def current(v: DataFrame, columns: list[str]) -> DataFrame:
 
 def warehouse_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's current location with its current size."""
-    loc = current(location_versions(topic_text(spark, data_dir, "warehouse_locations")),
+    loc = current(location_versions(topic_text(spark, data_dir, "warehouse_locations", distinct=False)),
                   ["city", "country"])
-    size = current(size_versions(topic_text(spark, data_dir, "warehouse_sizes")),
+    size = current(size_versions(topic_text(spark, data_dir, "warehouse_sizes", distinct=False)),
                    ["square_footage"])
     return latest_join(loc, size, "warehouse_id").select(
         "warehouse_id", "city", "country", "square_footage")

@@ -28,14 +28,17 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 def topic_records(df: DataFrame, topic: str, key: Column | None, value: Column,
                   timestamp: Column | None = None, partitions: int = 8,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, tasks: int | None = None) -> DataFrame:
     """Rows shaped as topic records (the envelope), ready to write.
 
     A keyed record's partition follows its key, so one key's records share a
     partition; keyless records spread by value.  Offsets rise with time within
-    a partition: each output task numbers the records of the topic partitions
-    it owns in time order (unique, not contiguous).  ``keep`` lists extra
-    columns (such as provenance) carried next to the envelope.
+    a topic partition and are unique: rows are range-partitioned on
+    ``(partition, timestamp)`` into ``tasks`` slices (default: the shuffle
+    partition count), so a large or hot topic partition spreads over many
+    tasks, and each slice numbers its rows after the slices before it.
+    ``keep`` lists extra columns (such as provenance) carried next to the
+    envelope.
     """
     k = key.cast("binary") if key is not None else F.lit(None).cast("binary")
     v = value.cast("binary")
@@ -44,7 +47,9 @@ def topic_records(df: DataFrame, topic: str, key: Column | None, value: Column,
     shaped = df.select(k.alias("key"), v.alias("value"), F.lit(topic).alias("topic"),
                        F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
                        ts.cast("timestamp").alias("timestamp"), *(keep or []))
-    ordered = shaped.repartition(partitions, "partition").sortWithinPartitions("partition", "timestamp")
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = shaped.repartitionByRange(n, "partition", "timestamp").sortWithinPartitions(
+        "partition", "timestamp")
     with_offset = ordered.withColumn("offset", F.monotonically_increasing_id())
     return with_offset.select(*[f.name for f in ENVELOPE.fields], *(keep or []))
 

@@ -61,10 +61,16 @@ def read_topic_stream(spark: SparkSession, path: str,
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Copies in an at-least-once dump are identical in every column, so any copy
-    may stay.  On a stream this keeps the seen ids as state.
+    Copies in an at-least-once dump are identical in every column, so a batch
+    drops them with ``distinct()``: a hash aggregate on the row with a partial
+    step before the shuffle (``dropDuplicates`` on the id would keep ``first``
+    of each binary column, which Spark runs as two sort aggregates).  On a
+    stream the seen ids are kept as state.  A live broker never repeats an
+    offset, so jobs that read one can skip this step.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if df.isStreaming:
+        return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def utf8(col: str | Column) -> Column:
