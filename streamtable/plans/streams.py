@@ -26,7 +26,7 @@ from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
 from streamtable.sources.sinks import publish_json
 from streamtable.sources.topics import distinct_records, read_topic_stream, with_text
-from streamtable.streaming.asof import as_of_stream, control_schema, end_of_input
+from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
 from streamtable.streaming.runner import emitted, run_batches, run_file_sink
 from streamtable.streaming.table_join import table_join_stream
 
@@ -262,6 +262,41 @@ def region_counts_resume(spark: SparkSession, data_dir: str,
         "window_start", "window_end", "gender", "regionid", "numusers")
 
 
+def region_counts_append(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "3 hours") -> DataFrame:
+    """Region window counts emitted once per closed window, with bounded state.
+
+    Two chained queries: the live enrichment writes enriched views to a file
+    sink, in the order it releases them (by event time); a second query reads
+    that folder as a stream with a watermark and counts per 30-second window
+    in append mode, so each window is written once, when it closes, and its
+    state is dropped.  An end-of-input control row closes the last windows.
+    """
+    folder = work_folder(spark, "region_counts_append")
+    control = _control_folder(spark, folder)
+    enriched = _enrichment_stream(spark, data_dir, control, files_per_trigger)
+    run_file_sink(enriched, "parquet", folder + "/enriched", folder + "/enriched-checkpoint")
+    end_of_input(spark, control)
+    enriched = _enrichment_stream(spark, data_dir, control, files_per_trigger)
+    run_file_sink(enriched, "parquet", folder + "/enriched", folder + "/enriched-checkpoint")
+
+    # Every committed file per trigger: the files of one released batch share
+    # its time range, which may be wider than the lateness.
+    views = (spark.readStream.schema(enriched.schema).parquet(folder + "/enriched")
+             .select(F.lit("e").alias("_kind"), "timestamp", "gender", "regionid"))
+    ctl = spark.readStream.schema(control_schema()).parquet(control).select(
+        "_kind", F.col("_ts").alias("timestamp"), F.lit(None).cast("string").alias("gender"),
+        F.lit(None).cast("string").alias("regionid"))
+    # The control row is removed after the watermark has seen it; the filter
+    # names the event-time column, so it is not moved below the watermark.
+    end = F.timestamp_millis(F.lit(END_OF_INPUT_MS))
+    timed = views.unionByName(ctl).withWatermark("timestamp", lateness).where(F.col("timestamp") < end)
+    counts = tumbling_count(timed, "timestamp", "30 seconds", ["gender", "regionid"], "numusers")
+    closed = counts.where(F.col("numusers") > 1)
+    run_file_sink(closed, "parquet", folder + "/counts", folder + "/counts-checkpoint")
+    return spark.read.parquet(folder + "/counts")
+
+
 # ----------------------------------------------------------------- orders
 
 
@@ -276,6 +311,24 @@ def order_shipment_join_stream(spark: SparkSession, data_dir: str,
     return spark.read.parquet(folder + "/out")
 
 
+def order_shipment_join_bounded(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "3 hours") -> DataFrame:
+    """The order-shipment interval join with watermarks on both streams.
+
+    With both record times watermarked, Spark drops an order or shipment from
+    the join state once no record within the hour can still arrive, so state
+    holds only the last hour plus ``lateness`` of each side.  Records later
+    than ``lateness`` are dropped.
+    """
+    o = O.orders(topic_stream(spark, data_dir, "new_orders", files_per_trigger)).withWatermark(
+        "timestamp", lateness)
+    s = O.shipments(topic_stream(spark, data_dir, "shipments", files_per_trigger)).withWatermark(
+        "timestamp", lateness)
+    folder = work_folder(spark, "order_shipment_join_bounded")
+    run_file_sink(O.pair_orders_shipments(o, s), "parquet", folder + "/out", folder + "/checkpoint")
+    return spark.read.parquet(folder + "/out")
+
+
 # ----------------------------------------------------------------- warehouses
 
 

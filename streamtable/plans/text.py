@@ -123,6 +123,18 @@ def running_digit_sum(spark: SparkSession, data_dir: str,
     return last_result(spark, run)
 
 
+def line_vowel_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Each text line with its count of distinct lower-case vowels, as an
+    append-mode stream written by a file sink."""
+    lines = text_stream(spark, data_dir, files_per_trigger)
+    out = lines.select(*RECORD, F.col("value_text").alias("value"),
+                       X.distinct_vowels(F.col("value_text")).alias("letters_count"))
+    folder = work_folder(spark, "line_vowel_stream")
+    run_file_sink(out, "parquet", folder + "/out", folder + "/checkpoint")
+    return spark.read.parquet(folder + "/out")
+
+
 def line_stream_scan(spark: SparkSession, data_dir: str,
         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Text lines read as a stream of one text column, written by a file sink."""

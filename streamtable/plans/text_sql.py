@@ -37,3 +37,7 @@ SELECT word, count(*) AS count FROM (
   SELECT unnest(string_split(txt, ' ')) AS word FROM {_LINES} WHERE txt IS NOT NULL) GROUP BY word"""
 
 DIGIT_SUM_SQL = f"SELECT sum({_DIGITS}) AS value FROM {_LINES}"
+
+LINE_VOWELS_SQL = f"""
+SELECT topic, "partition", "offset", txt AS value,
+       CAST(CASE WHEN txt IS NOT NULL THEN {_VOWELS} END AS INT) AS letters_count FROM {_LINES}"""

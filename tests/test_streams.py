@@ -115,3 +115,13 @@ def test_file_sink_resumes_without_repeats(spark, segmented, scratch):
     every = spark.read.parquet(scratch + "/out")
     assert 0 < first < every.count()
     assert every.count() == every.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_bounded_region_counts_equal_batch(spark, segmented):
+    same(streams.region_counts_append(spark, segmented, files_per_trigger=1),
+         pageviews.pageview_region_counts(spark, segmented))
+
+
+def test_bounded_interval_join_equals_batch(spark, segmented):
+    same(streams.order_shipment_join_bounded(spark, segmented, files_per_trigger=1),
+         orders.order_shipment_join(spark, segmented))
