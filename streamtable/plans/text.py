@@ -68,31 +68,41 @@ def text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_statistics(topic_text(spark, data_dir, "text_lines"))
 
 
-def word_count_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message keyed by its trimmed word count, valued ``<count> -> <text>``.
+def _published(spark: SparkSession, out: DataFrame, topic: str, keyed: bool, name: str) -> DataFrame:
+    """Writes ``out`` as records of ``topic`` and reads them back.
 
-    The records are written to the destination topic folder.
+    The source record's id travels next to each written record, so the result
+    is read from the topic rather than computed a second time.
     """
+    src = out.select(*[F.col(c).alias("src_" + c) for c in RECORD], "*")
+    records = topic_records(src, topic, F.col("key") if keyed else None, F.col("value"),
+                            F.col("timestamp"), keep=["src_" + c for c in RECORD])
+    folder = work_folder(spark, name)
+    write_topic(records, folder)
+    back = spark.read.parquet(folder)
+    cols = [F.col("src_" + c).alias(c) for c in RECORD]
+    if keyed:
+        cols.append(F.col("key").cast("string").alias("key"))
+    return back.select(*cols, F.col("value").cast("string").alias("value"))
+
+
+def word_count_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message keyed by its trimmed word count, valued ``<count> -> <text>``,
+    written to the destination topic folder."""
     rec = topic_text(spark, data_dir, "text_lines")
     key = X.words_trimmed(F.col("value_text")).cast("string")
     out = rec.select(*RECORD, "timestamp", key.alias("key"),
                      F.concat(key, F.lit(" -> "), F.col("value_text")).alias("value"))
-    write_topic(topic_records(out, "word-count-annotated", F.col("key"), F.col("value"),
-                              F.col("timestamp")), work_folder(spark, "word_count_annotate"))
-    return out.drop("timestamp")
+    return _published(spark, out, "word-count-annotated", True, "word_count_annotate")
 
 
 def word_count_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message replaced by its untrimmed word count as text, keyless.
-
-    The records are written to the destination topic folder.
-    """
+    """Each message replaced by its untrimmed word count as text, keyless,
+    written to the destination topic folder."""
     rec = topic_text(spark, data_dir, "text_lines")
     value = X.words_untrimmed(F.col("value_text")).cast("string")
     out = rec.select(*RECORD, "timestamp", value.alias("value"))
-    write_topic(topic_records(out, "word-count-relay", None, F.col("value"), F.col("timestamp")),
-                work_folder(spark, "word_count_relay"))
-    return out.drop("timestamp")
+    return _published(spark, out, "word-count-relay", False, "word_count_relay")
 
 
 def word_frequency(spark: SparkSession, data_dir: str,
