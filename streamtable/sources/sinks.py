@@ -87,3 +87,17 @@ def bulk_index_lines(df: DataFrame, index: str, id_col: str, doc_col: str) -> Da
 def write_bulk_file(df: DataFrame, path: str, index: str, id_col: str, doc_col: str) -> None:
     """Writes :func:`bulk_index_lines` as text files, one bulk request per file."""
     bulk_index_lines(df, index, id_col, doc_col).write.text(path)
+
+
+def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Writes ``key``/``value`` rows to a live topic (batch).  Needs the
+    ``spark-sql-kafka`` package."""
+    (records.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def console_sink(df: DataFrame, mode: str = "append", rows: int = 20):
+    """Starts printing a stream's results to standard output; returns the
+    running query.  ``mode`` is ``append``, ``update`` or ``complete``."""
+    return (df.writeStream.format("console").outputMode(mode)
+            .option("numRows", str(rows)).option("truncate", "false").start())

@@ -102,3 +102,38 @@ def from_offsets(df: DataFrame, start: str | int | Mapping[int, int]) -> DataFra
         cond = cond | ((F.col("partition") == F.lit(part)) & (F.col("offset") >= F.lit(off)))
     listed = F.col("partition").isin(list(start.keys()))
     return df.where(cond | ~listed)
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
+               options: Mapping[str, str] | None = None) -> DataFrame:
+    """A live topic read as a batch through Spark's Kafka source.
+
+    The source yields the same envelope as a dump (plus ``timestampType``),
+    so every job accepts it.  Offsets are never repeated, so
+    :func:`distinct_records` is not needed.  Needs the ``spark-sql-kafka``
+    package on the classpath.
+    """
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", start))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*[f.name for f in ENVELOPE.fields])
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
+                      options: Mapping[str, str] | None = None) -> DataFrame:
+    """A live topic read continuously; ``start`` applies to a fresh checkpoint
+    only, a restart resumes from the checkpoint."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", start))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*[f.name for f in ENVELOPE.fields])
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files read continuously as one ``value`` column per line."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path)
