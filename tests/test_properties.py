@@ -42,3 +42,19 @@ def test_as_of_join_matches_model(spark, versions, events):
         cands = [(vt, off, v) for vk, vt, off, v in vrows if k is not None and vk == k and vt <= t]
         want.add((eid, max(cands)[2] if cands else None))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30)), min_size=1, max_size=40),
+       st.integers(1, 7))
+def test_version_ranges_are_the_same_for_any_slicing(spark, versions, slices):
+    from streamtable.operators.joins import version_intervals
+    rows = [(k, t, i) for i, (k, t) in enumerate(versions)]
+    df = spark.createDataFrame(rows, "k string, t int, off int")
+    got = {(r.off, r._valid_to) for r in version_intervals(df, "k", "t", ["off"], slices=slices).collect()}
+    want = set()
+    for k in {"a", "b"}:
+        mine = sorted((t, off) for kk, t, off in rows if kk == k)
+        for i, (t, off) in enumerate(mine):
+            want.add((off, mine[i + 1][0] if i + 1 < len(mine) else None))
+    assert got == want
