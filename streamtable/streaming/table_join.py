@@ -11,14 +11,20 @@ two current tables.  State is one row per key and side.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The state functions run on executors; ship this module's code with them so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _side(df: DataFrame, side: str, key: str, order: str, deleted: str,
           cols: Sequence[str], all_cols: Sequence[tuple[str, T.DataType]]) -> DataFrame:
