@@ -1,7 +1,9 @@
 """DuckDB statements that state what the page-view jobs return.
 
 They run over the raw tables registered as views under their own names and
-serve as independent checks of the Spark jobs.
+serve as independent checks of the Spark jobs.  Times are handled as epoch
+milliseconds or built with ``to_timestamp``, so the results do not depend on
+DuckDB's session time zone.
 """
 
 #: Distinct page-view records that fit ``viewtime,userid,pageid``.
@@ -77,14 +79,14 @@ SELECT CAST(row_number() OVER (ORDER BY "timestamp", "partition", "offset") AS I
 FROM views ORDER BY "timestamp", "partition", "offset" LIMIT 3""")
 
 PAGE_MINUTE_COUNTS_SQL = ("WITH " + CONFORMING_VIEWS + """
-SELECT time_bucket(INTERVAL 60 SECOND, "timestamp") AS window_start,
-       time_bucket(INTERVAL 60 SECOND, "timestamp") + INTERVAL 60 SECOND AS window_end,
+SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS window_start,
+       to_timestamp((epoch_ms("timestamp") // 60000) * 60 + 60) AS window_end,
        pageid, count(*) AS views
 FROM views GROUP BY ALL""")
 
 REPEAT_VISITS_SQL = ("WITH " + CONFORMING_VIEWS + """
-SELECT time_bucket(INTERVAL 60 SECOND, "timestamp") AS window_start,
-       time_bucket(INTERVAL 60 SECOND, "timestamp") + INTERVAL 60 SECOND AS window_end,
+SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS window_start,
+       to_timestamp((epoch_ms("timestamp") // 60000) * 60 + 60) AS window_end,
        userid, pageid, count(*) AS visits
 FROM views GROUP BY ALL HAVING count(*) > 1""")
 
@@ -97,8 +99,8 @@ FEMALE_R8_R9_VIEWS_SQL = _BASE + """SELECT "partition", "offset", userid, pageid
 FROM enriched WHERE gender = 'FEMALE' AND (regionid LIKE '%_8' OR regionid LIKE '%_9')"""
 
 REGION_WINDOW_COUNTS_SQL = _BASE + """
-SELECT time_bucket(INTERVAL 30 SECOND, "timestamp") AS window_start,
-       time_bucket(INTERVAL 30 SECOND, "timestamp") + INTERVAL 30 SECOND AS window_end,
+SELECT to_timestamp((epoch_ms("timestamp") // 30000) * 30) AS window_start,
+       to_timestamp((epoch_ms("timestamp") // 30000) * 30 + 30) AS window_end,
        gender, regionid, count(*) AS numusers
 FROM enriched GROUP BY ALL HAVING count(*) > 1"""
 
@@ -112,7 +114,7 @@ SELECT userid, registertime, gender, regionid, "timestamp" AS updated_at FROM (
 WHERE NOT deleted"""
 
 VIEWS_PER_MINUTE_SQL = ("WITH " + CONFORMING_VIEWS + """
-SELECT time_bucket(INTERVAL 60 SECOND, "timestamp") AS window_start,
-       time_bucket(INTERVAL 60 SECOND, "timestamp") + INTERVAL 60 SECOND AS window_end,
+SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS window_start,
+       to_timestamp((epoch_ms("timestamp") // 60000) * 60 + 60) AS window_end,
        count(*) AS views
 FROM views GROUP BY ALL""")

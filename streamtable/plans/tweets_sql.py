@@ -35,7 +35,8 @@ SELECT count(*) AS events,
 FROM e"""
 
 PUBLISHED_TWEETS_SQL = "WITH " + _EVENTS + """
-SELECT file, line_no, encode(id) AS key, encode(line) AS value, make_timestamp(date * 1000) AS "timestamp"
+SELECT file, line_no, encode(id) AS key, encode(line) AS value,
+       to_timestamp(date // 1000) + (date % 1000) * INTERVAL 1 MILLISECOND AS "timestamp"
 FROM e"""
 
 TWEET_WORD_COUNTS_SQL = "WITH " + _TWEETS + """
@@ -47,14 +48,14 @@ a AS (
   SELECT json_extract_string(txt, '$.id') AS id, json_extract_string(txt, '$.name') AS name,
          json_extract_string(txt, '$.screenName') AS screenName,
          TRY_CAST(json_extract_string(txt, '$.followersCount') AS INT) AS followersCount,
-         "timestamp", "partition", "offset"
+         epoch_ms("timestamp") AS ts_ms, "partition", "offset"
   FROM (SELECT DISTINCT "partition", "offset", "timestamp", decode(value) AS txt FROM author_updates)
   WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
     AND json_extract_string(txt, '$.id') IS NOT NULL),
 last_at AS (
   SELECT * FROM a
-  QUALIFY row_number() OVER (PARTITION BY id, "timestamp" ORDER BY "partition" DESC, "offset" DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY id, ts_ms ORDER BY "partition" DESC, "offset" DESC) = 1)
 SELECT e.file, e.line_no, {'userId': e.userId, 'id': e.id, 'text': e.text} AS "left",
        {'id': v.id, 'name': v.name, 'screenName': v.screenName, 'followersCount': v.followersCount} AS "right"
-FROM e ASOF JOIN last_at v ON e.userId = v.id AND make_timestamp(e.date * 1000) >= v."timestamp"
+FROM e ASOF JOIN last_at v ON e.userId = v.id AND e.date >= v.ts_ms
 """
