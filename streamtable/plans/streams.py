@@ -11,13 +11,11 @@ neither loses nor repeats a record.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtable.config import work_folder
+from streamtable.config import session_conf, work_folder
 from streamtable.operators.tables import changelog_fold, latest_by_key
 from streamtable.operators.windows import tumbling_count
 from streamtable.plans import orders as O
@@ -218,19 +216,6 @@ def pageview_enrichment_stream(spark: SparkSession, data_dir: str,
     return emitted(spark, run).drop("_epoch")
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 #: Spark flags any stateful operator after one that may emit rows behind the
 #: watermark.  The count after the enrichment groups by a time column without
 #: a watermark, so nothing downstream drops those rows as late.
@@ -248,7 +233,7 @@ def region_counts_resume(spark: SparkSession, data_dir: str,
     def run(prev=None, first=False):
         e = _enrichment_stream(spark, data_dir, control, files_per_trigger)
         q = tumbling_count(e, "timestamp", "30 seconds", ["gender", "regionid"], "numusers")
-        with _session_conf(spark, _CHAINED_STATE_CHECK, "false"):
+        with session_conf(spark, _CHAINED_STATE_CHECK, "false"):
             return run_batches(q, folder + "/out", folder + "/checkpoint", mode="update",
                                stop_after_first=first, run=prev)
 

@@ -11,6 +11,11 @@ Two sinks cover the output modes:
 
 Both use ``trigger(availableNow=True)``: the query processes what the sources
 hold (respecting their rate limits, so in several micro-batches) and stops.
+
+A query's state is split into ``state_partitions`` parts, fixed when its
+checkpoint is created (Spark keeps the count across restarts).  The default
+is one part per core of the cluster (``defaultParallelism``), not the batch
+shuffle setting: every part is committed on every micro-batch.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtable.config import session_conf
+
 EPOCH = "_epoch"
 
 
@@ -35,8 +42,10 @@ class BatchRun:
     epochs: list[int] = field(default_factory=list)
 
 
-def _start(writer, stop_after_first: bool):
-    query = writer.trigger(availableNow=True).start()
+def _start(writer, stop_after_first: bool, spark: SparkSession, state_partitions: int | None):
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    with session_conf(spark, "spark.sql.shuffle.partitions", str(n)):
+        query = writer.trigger(availableNow=True).start()
     if stop_after_first:
         # Progress is reported only after a micro-batch has been committed.
         while query.isActive and not query.recentProgress:
@@ -47,7 +56,7 @@ def _start(writer, stop_after_first: bool):
 
 
 def run_file_sink(df: DataFrame, fmt: str, output: str, checkpoint: str,
-                  stop_after_first: bool = False) -> None:
+                  stop_after_first: bool = False, state_partitions: int | None = None) -> None:
     """Appends the stream to files in ``output`` until the input is drained.
 
     ``stop_after_first`` stops the query once its first micro-batch has been
@@ -55,11 +64,12 @@ def run_file_sink(df: DataFrame, fmt: str, output: str, checkpoint: str,
     """
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    _start(writer, stop_after_first)
+    _start(writer, stop_after_first, df.sparkSession, state_partitions)
 
 
 def run_batches(df: DataFrame, output: str, checkpoint: str, mode: str = "append",
-                stop_after_first: bool = False, run: BatchRun | None = None) -> BatchRun:
+                stop_after_first: bool = False, run: BatchRun | None = None,
+                state_partitions: int | None = None) -> BatchRun:
     """Writes each micro-batch of the query to ``output/epoch-N``.
 
     ``mode`` is the output mode (``append``, ``update`` or ``complete``).
@@ -75,7 +85,7 @@ def run_batches(df: DataFrame, output: str, checkpoint: str, mode: str = "append
 
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write))
-    _start(writer, stop_after_first)
+    _start(writer, stop_after_first, df.sparkSession, state_partitions)
     return run
 
 
