@@ -125,3 +125,26 @@ def test_bounded_region_counts_equal_batch(spark, segmented):
 def test_bounded_interval_join_equals_batch(spark, segmented):
     same(streams.order_shipment_join_bounded(spark, segmented, files_per_trigger=1),
          orders.order_shipment_join(spark, segmented))
+
+
+def test_enrichment_waits_for_a_lagging_profile_topic(spark, scratch):
+    import json as _json
+    from helpers import record, write_topic_table
+    h = 3_600_000
+
+    def profile(user, region):
+        return _json.dumps({"registertime": 1, "gender": "MALE", "regionid": region, "userid": user})
+
+    # The profile topic lags: its last file holds User_1's version from 06:00,
+    # read only after views up to 22:00 have been read.
+    write_topic_table(scratch, "user_profiles", [
+        record("users", 0, 0, 0, profile("User_1", "A"), "User_1"),
+        record("users", 0, 1, 1 * h, profile("User_2", "X"), "User_2"),
+        record("users", 0, 2, 2 * h, profile("User_3", "X"), "User_3"),
+        record("users", 0, 3, 6 * h, profile("User_1", "B"), "User_1")], segments=4)
+    write_topic_table(scratch, "pageviews", [
+        record("pageviews", 0, i, t * h, f"{i},User_1,Page_{i}") for i, t in enumerate([10, 15, 20, 22])],
+        segments=4)
+    got = sorted((r.offset, r.regionid) for r in
+                 streams.pageview_enrichment_stream(spark, scratch, files_per_trigger=1).collect())
+    assert got == [(0, "B"), (1, "B"), (2, "B"), (3, "B")]
