@@ -65,6 +65,7 @@ def test_interval_join_bounds_are_inclusive(spark, scratch):
 
 
 def test_decode_json_orders_types(spark, scratch):
+    # Orders made up for the test, three with deliberately wrong fields.
     rows = [{"order_id": 1, "total_amount": 5, "customer_name": " padded "},
             {"order_id": "2", "total_amount": 1.0, "customer_name": "a"},
             {"ORDER_ID": 3, "total_amount": 2.5},
@@ -98,6 +99,7 @@ def _profile(region, gender="FEMALE"):
 
 
 def test_as_of_enrichment_with_delete(spark, scratch):
+    # One made-up user: two profile versions, then a delete.
     s = 1000
     write_topic_table(scratch, "user_profiles", [
         record("users", 0, 0, 10 * s, _profile("A"), "User_1"),
@@ -110,6 +112,7 @@ def test_as_of_enrichment_with_delete(spark, scratch):
 
 
 def test_pageview_quarantine_reasons(spark, scratch):
+    # Page-view values made up for the test, most of them deliberately broken.
     values = [None, "", "1,User_1", " 12 , User_1 , Page_1 ", "12.5e3,User_1,Page_1", ",User_1,Page_1",
               "1:User_1:Page_1", "5,,"]
     write_topic_table(scratch, "pageviews", [record("pageviews", 0, i, i, v) for i, v in enumerate(values)])
@@ -141,6 +144,7 @@ def _tweet(id_, t, user_id, text="hello", name="N"):
 
 
 def test_timeline_anchor_is_first_dated_event(spark, scratch):
+    # Made-up tweets; the third has no creation time.
     times = ["Nov 2, 2026 12:01:40 AM", "Nov 2, 2026 12:02:40 AM", None, "Nov 2, 2026 12:00:40 AM",
              "Nov 2, 2026 12:03:40 AM"]
     lines = [_tweet(100 + i, t, 5) if t else json.dumps({"id": 100 + i}) for i, t in enumerate(times)]
