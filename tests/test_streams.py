@@ -148,3 +148,30 @@ def test_enrichment_waits_for_a_lagging_profile_topic(spark, scratch):
     got = sorted((r.offset, r.regionid) for r in
                  streams.pageview_enrichment_stream(spark, scratch, files_per_trigger=1).collect())
     assert got == [(0, "B"), (1, "B"), (2, "B"), (3, "B")]
+
+
+def test_table_join_changelog_emits_delete_when_match_ends(spark, scratch):
+    import json as _json
+    from helpers import record, write_topic_table
+    from streamtable.config import work_folder
+    from streamtable.plans import warehouses as W
+    from streamtable.plans.streams import topic_stream
+    from streamtable.streaming.runner import emitted, run_batches
+    from streamtable.streaming.table_join import table_join_stream
+
+    loc = _json.dumps({"warehouse_id": 1, "city": "Leeds", "country": "UK"})
+    write_topic_table(scratch, "warehouse_locations", [record("warehouse_location", 0, 0, 0, loc, "1"),
+                                                       record("warehouse_location", 0, 1, 1, None, "1")],
+                      segments=2)
+    write_topic_table(scratch, "warehouse_sizes", [
+        record("warehouse_size", 0, 0, 0, _json.dumps({"warehouse_id": 1, "square_footage": 16000}), "1"),
+        record("warehouse_size", 0, 1, 1, _json.dumps({"warehouse_id": 2, "square_footage": 5}), "2")],
+        segments=2)
+    changes = table_join_stream(
+        W.location_versions(topic_stream(spark, scratch, "warehouse_locations", 1, distinct=False)),
+        W.size_versions(topic_stream(spark, scratch, "warehouse_sizes", 1, distinct=False)),
+        "warehouse_id", "offset", "deleted", ["city", "country"], ["square_footage"])
+    folder = work_folder(spark, "changelog_test")
+    run = run_batches(changes, folder + "/out", folder + "/ck", mode="update")
+    rows = sorted((tuple(r) for r in emitted(spark, run).collect()), key=lambda r: r[-1])
+    assert rows == [(1, "Leeds", "UK", 16000.0, False, 0), (1, None, None, None, True, 1)]
