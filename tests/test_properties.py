@@ -58,3 +58,20 @@ def test_version_ranges_are_the_same_for_any_slicing(spark, versions, slices):
         for i, (t, off) in enumerate(mine):
             want.add((off, mine[i + 1][0] if i + 1 < len(mine) else None))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS, st.integers(0, 9)), max_size=20),
+       st.lists(st.tuples(KEYS, st.integers(0, 9)), max_size=10), st.integers(2, 5))
+def test_salting_does_not_change_a_join(spark, left, right, salts):
+    from streamtable.operators.joins import stream_static_join
+    ldf = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(left)], "id int, k string, v int")
+    rdf = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(right)], "rid int, rk string, w int")
+
+    def pairs(n):
+        j = stream_static_join(ldf, rdf, "k", "rk", ["id"], n)
+        return sorted((r[0], r[1]) for r in j.select("_s.id", "_b.rid").collect())
+
+    assert pairs(salts) == pairs(1) == sorted(
+        (i, ri) for i, (k, _) in enumerate(left) for ri, (rk, _) in enumerate(right)
+        if k is not None and k == rk)
