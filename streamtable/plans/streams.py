@@ -20,10 +20,11 @@ from streamtable.operators.tables import changelog_fold, latest_by_key
 from streamtable.operators.windows import tumbling_count
 from streamtable.plans import orders as O
 from streamtable.plans import pageviews as PV
+from streamtable.plans import tweets as TW
 from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
 from streamtable.sources.sinks import publish_json
-from streamtable.sources.topics import distinct_records, read_topic_stream, with_text
+from streamtable.sources.topics import distinct_records, read_topic_stream, stream_path, with_text
 from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
 from streamtable.streaming.runner import emitted, run_batches, run_file_sink
 from streamtable.streaming.table_join import table_join_stream
@@ -132,6 +133,30 @@ def users_table_upsert(spark: SparkSession, data_dir: str,
                          F.col("timestamp").alias("updated_at"))
 
 
+def tweet_users_changelog_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The tweet archive's embedded user table kept by a stream (update mode).
+
+    The archive's files are read as a stream.  Each micro-batch emits, for
+    every user id it touched, the user object last in archive order so far;
+    the state is one row per user id, and the grouping combines map-side, so
+    a user with many tweets adds no shuffle weight.  Stopped after its first
+    micro-batch and resumed from the checkpoint; the folded changelog is the
+    table the batch job builds.
+    """
+    path = table_path(data_dir, "tweet_archive")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    archive = reader.parquet(stream_path(path)).select("file", "line_no", "line")
+    updates = latest_by_key(TW.embedded_users(archive), ["user_id"], TW.ARCHIVE_ORDER, ["user_json"])
+    folder = work_folder(spark, "tweet_users_changelog_stream")
+    run = run_batches(updates, folder + "/out", folder + "/checkpoint", mode="update",
+                      stop_after_first=True)
+    run = run_batches(updates, folder + "/out", folder + "/checkpoint", mode="update", run=run)
+    return TW.user_fields(latest_by_key(emitted(spark, run), ["user_id"], ["_epoch"], ["user_json"]))
+
+
 # ----------------------------------------------------------------- page views
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from oracle import spark_rows
 from streamtable.plans.common import topic_text
-from streamtable.plans import messages, orders, pageviews, streams, text, warehouses
+from streamtable.plans import messages, orders, pageviews, streams, text, tweets, warehouses
 from streamtable.streaming.runner import run_file_sink
 
 TOPICS = ["pageviews", "user_profiles", "new_orders", "shipments", "warehouse_locations",
@@ -61,6 +61,28 @@ def test_users_changelog_and_upsert(spark, segmented):
     same(streams.users_table_upsert(spark, segmented, files_per_trigger=1), batch)
 
 
+def test_tweet_users_changelog_equals_batch(spark, sf0001, tmp_path):
+    """The archive split into files read one per micro-batch, with a restart.
+
+    File names run against line order, so the first micro-batch is not the
+    start of the archive: a later batch may hold an earlier version of a user,
+    which must not replace the version already held.
+    """
+    table = pq.read_table(os.path.join(sf0001, "tweet_archive.parquet"))
+    df = table.to_pandas().sort_values(["file", "line_no"], kind="stable").reset_index(drop=True)
+    path = tmp_path / "tweet_archive.parquet"
+    path.mkdir()
+    for i in range(SEGMENTS):
+        file = path / f"part-{i:05d}.parquet"
+        pq.write_table(pa.Table.from_pandas(df[df.index % SEGMENTS == SEGMENTS - 1 - i], schema=table.schema,
+                                            preserve_index=False), str(file))
+        os.utime(file, (1_000_000 + i, 1_000_000 + i))
+    folder = str(tmp_path)
+    same(streams.tweet_users_changelog_stream(spark, folder, files_per_trigger=1),
+         tweets.extract_users(spark, folder))
+    same(streams.tweet_users_changelog_stream(spark, folder), tweets.extract_users(spark, sf0001))
+
+
 def test_enrichment_stream_equals_batch(spark, segmented):
     same(streams.pageview_enrichment_stream(spark, segmented, files_per_trigger=1),
          pageviews.pageview_enrichment(spark, segmented))
