@@ -65,3 +65,15 @@ SELECT m."partition" AS message_partition, m."offset" AS message_offset,
        a."partition" AS author_partition, a."offset" AS author_offset,
        m.user_id, m.created_at, a.name AS author_name
 FROM m JOIN a ON m.user_id = a.id"""
+
+MESSAGES_WITH_AUTHOR_AS_OF_SQL = "WITH " + AUTHOR_VERSIONS + f""",
+m AS (SELECT "partition", "offset", "timestamp", json_extract_string(txt, '$.userId') AS user_id,
+             json_extract_string(txt, '$.createdAt') AS created_at FROM {_MSG} WHERE {_OBJ}),
+last_at AS (
+  SELECT * FROM a
+  QUALIFY row_number() OVER (PARTITION BY id, "timestamp" ORDER BY "partition" DESC, "offset" DESC) = 1)
+SELECT m."partition" AS message_partition, m."offset" AS message_offset, m.user_id, m.created_at,
+       m."timestamp" AS message_time, v."partition" AS author_partition, v."offset" AS author_offset,
+       v.name AS author_name, v.screen_name AS author_screen_name, v.followers_count AS author_followers
+FROM m ASOF JOIN last_at v ON m.user_id = v.id AND m."timestamp" >= v."timestamp"
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from streamtable.config import session_conf, work_folder
 from streamtable.operators.tables import changelog_fold, latest_by_key
 from streamtable.operators.windows import tumbling_count
+from streamtable.plans import messages as M
 from streamtable.plans import orders as O
 from streamtable.plans import pageviews as PV
 from streamtable.plans import tweets as TW
@@ -241,6 +242,40 @@ def pageview_enrichment_stream(spark: SparkSession, data_dir: str,
     return emitted(spark, run).drop("_epoch")
 
 
+def _message_author_stream(spark: SparkSession, data_dir: str, control: str,
+                           files_per_trigger: int) -> DataFrame:
+    msgs = M.timed_messages(topic_stream(spark, data_dir, "message_log", files_per_trigger, distinct=False))
+    msgs = msgs.withColumn("t", F.unix_millis("timestamp"))
+    versions = M.author_profile_versions(topic_stream(spark, data_dir, "author_updates", files_per_trigger,
+                                                      distinct=False))
+    ctl = spark.readStream.schema(control_schema()).parquet(control)
+    out = as_of_stream(msgs, versions, ctl, "user_id", "a_id", "timestamp", "a_time",
+                       ["partition", "offset"], ["a_partition", "a_offset"],
+                       ["partition", "offset", "t", "user_id", "created_at"],
+                       ["a_partition", "a_offset", "name", "screen_name", "followers_count"], how="inner")
+    return M.as_of_author_output(out.withColumn("timestamp", F.timestamp_millis("t")))
+
+
+def message_author_as_of_stream(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Live messages joined to their author's profile as of each message's
+    record time, over both topics as streams (append mode).
+
+    A message is held until both topics have passed its time, so an author
+    version that arrives late still applies to the messages it precedes.
+    Once the topics are drained, an end-of-input control row flushes the
+    messages still held.  The result equals the batch as-of join.
+    """
+    folder = work_folder(spark, "message_author_as_of_stream")
+    control = _control_folder(spark, folder)
+    run = run_batches(_message_author_stream(spark, data_dir, control, files_per_trigger),
+                      folder + "/out", folder + "/checkpoint", mode="append")
+    end_of_input(spark, control)
+    run = run_batches(_message_author_stream(spark, data_dir, control, files_per_trigger),
+                      folder + "/out", folder + "/checkpoint", mode="append", run=run)
+    return emitted(spark, run).drop("_epoch")
+
+
 #: Spark flags any stateful operator after one that may emit rows behind the
 #: watermark.  The count after the enrichment groups by a time column without
 #: a watermark, so nothing downstream drops those rows as late.

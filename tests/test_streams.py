@@ -83,6 +83,11 @@ def test_tweet_users_changelog_equals_batch(spark, sf0001, tmp_path):
     same(streams.tweet_users_changelog_stream(spark, folder), tweets.extract_users(spark, sf0001))
 
 
+def test_message_author_as_of_stream_equals_batch(spark, segmented):
+    same(streams.message_author_as_of_stream(spark, segmented, files_per_trigger=1),
+         messages.message_author_as_of(spark, segmented))
+
+
 def test_enrichment_stream_equals_batch(spark, segmented):
     same(streams.pageview_enrichment_stream(spark, segmented, files_per_trigger=1),
          pageviews.pageview_enrichment(spark, segmented))
