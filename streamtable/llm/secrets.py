@@ -1,0 +1,187 @@
+"""Secrets in free text: known credential forms, and strings that look random.
+
+Known forms are matched by pattern.  Other candidates are long runs of
+code-like characters that hold a digit.  Each is read in the encoding that its
+characters suggest and put through three tests of randomness: uniform use of
+the alphabet (chi-squared), runs above and below the middle of the alphabet,
+and serial correlation.  The combined p-values of all candidates of one
+encoding and length class are judged together by the Benjamini-Hochberg
+procedure, so short strings, on which the tests have little power, are held
+against their like.  What is not found to be ordered is reported as random.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from streamtable.llm.tables import add_columns, pieces
+
+#: Known forms, in the order in which spans with equal starts are listed.
+KINDS = ("assign", "access", "hex", "random")
+KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
+ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
+HEX = re.compile(r"[0-9a-f]{24,}")
+#: Holds every access and hex match, so a text without such a run has neither.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+
+#: Encodings from the narrowest on: name, alphabet in code order.
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+ENCODINGS = [(name, {c: i for i, c in enumerate(alphabet)}) for name, alphabet in (
+    ("hex", DIGITS + "abcdef"), ("HEX", DIGITS + "ABCDEF"), ("base32", LOWER.upper() + "234567"),
+    ("base36", DIGITS + LOWER), ("BASE36", DIGITS + LOWER.upper()), ("base62", LOWER.upper() + LOWER + DIGITS),
+    ("base64", LOWER.upper() + LOWER + DIGITS + "+/"), ("base64url", LOWER.upper() + LOWER + DIGITS + "-_"))]
+
+#: Bins of -log10 p in which the corpus-wide p-values are counted.
+BINS_PER_DECADE, MOST_BINS = 4, 80
+
+FOUND = T.StructField("spans", T.ArrayType(T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))
+
+
+def known_spans(text: str) -> list[tuple[int, int, int]]:
+    """``(start, kind number, end)`` of the known forms, by start, then kind."""
+    found = []
+    low = text.encode("utf-8", "surrogatepass").lower()
+    if any(k in low for k in KEYWORDS):
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    if RUN.search(text):
+        found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
+        found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    return sorted(found)
+
+
+def randomness(word: str) -> tuple[str, float] | None:
+    """Encoding of ``word`` and the p-value of its being random in it, or None."""
+    name, codes = next(((n, a) for n, a in ENCODINGS if all(c in a for c in word)), (None, {}))
+    if name is None or word.isalpha() or word.isdigit():
+        return None
+    x, k, n = [codes[c] for c in word], len(codes), len(word)
+    counts = [0] * k
+    for c in x:
+        counts[c] += 1
+    chi = sum((c - n / k) ** 2 for c in counts) * k / n
+    # Wilson-Hilferty: the cube root of a chi-squared value is nearly normal.
+    free = k - 1
+    uniform = upper_tail(((chi / free) ** (1 / 3) - 1 + 2 / (9 * free)) / math.sqrt(2 / (9 * free)))
+    high = [c >= k / 2 for c in x]
+    up = sum(high)
+    pairs = 2 * up * (n - up)
+    spread = pairs * (pairs - n) / (n * n * (n - 1))
+    runs = 1 + sum(a != b for a, b in zip(high, high[1:]))
+    turns = 2 * upper_tail(abs(runs - 1 - pairs / n) / math.sqrt(spread)) if spread > 0 else 2.0 ** (1 - n)
+    middle = (k - 1) / 2
+    serial = sum((a - middle) * (b - middle) for a, b in zip(x, x[1:])) / ((k * k - 1) / 12 * math.sqrt(n - 1))
+    # Fisher: twice the summed -log p of three tests is chi-squared with six degrees.
+    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, turns, 2 * upper_tail(abs(serial))))
+    return name, math.exp(-half) * (1 + half + half * half / 2)
+
+
+def upper_tail(z: float) -> float:
+    return math.erfc(z / math.sqrt(2)) / 2
+
+
+def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str, int, int]]:
+    """``(start, end, encoding, length class, bin)`` of runs that no known form touches."""
+    for m in RUN.finditer(text):
+        word = m[0].rstrip("=")
+        start, end = m.start(), m.start() + len(word)
+        if len(word) < 20 or any(a < end and start < b for a, _, b in known):
+            continue
+        if tested := randomness(word):
+            bin_ = min(MOST_BINS, int(-math.log10(max(tested[1], 1e-300)) * BINS_PER_DECADE))
+            yield start, end, tested[0], min(40, int(2 * math.log2(len(word)))), bin_
+
+
+def ordered_cuts(docs: DataFrame, text: str = "text", share: float = 0.05) -> dict[tuple[str, int], int]:
+    """Per encoding and length class, the lowest bin whose strings count as ordered.
+
+    Covers the candidates of all rows of ``docs``.  Of the strings called
+    ordered, and so not reported, at most ``share`` are expected to be random.
+    The result has one entry per encoding and length class (fewer than 300).
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, text):
+                rows = [c[2:] for t in piece.column(0).to_pylist() if t and RUN.search(t)
+                        for c in candidates(t, known_spans(t))]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["code", "size", "bin"])
+
+    bins = docs.select(text).mapInArrow(count, "code string, size long, bin long") \
+        .groupBy("code", "size", "bin").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("code", "size")
+    cut = bins.withColumn("beyond", F.sum("n").over(group.orderBy(F.desc("bin")))) \
+        .withColumn("all", F.sum("n").over(group)) \
+        .where(F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE) * F.col("all") <= share * F.col("beyond")) \
+        .groupBy("code", "size").agg(F.min("bin").alias("bin"))
+    return {(r.code, r.size): r.bin for r in cut.collect()}
+
+
+def all_spans(text: str | None, cuts: dict[tuple[str, int], int]) -> list[tuple[int, int, int]]:
+    """Known and random-looking spans of one text as ``(start, kind number, end)``."""
+    known = known_spans(text or "")
+    if not text or not RUN.search(text):
+        return known
+    return sorted(known + [(start, 3, end) for start, end, code, size, bin_ in candidates(text, known)
+                           if bin_ < cuts.get((code, size), MOST_BINS + 1)])
+
+
+def find_secrets(docs: DataFrame, text: str = "text", share: float = 0.05) -> DataFrame:
+    """``docs`` with ``spans``: kind, start and end (exclusive, in characters) of each secret.
+
+    Spans are ordered by start, then by kind as in :data:`KINDS`.  A null or
+    empty text has none.  Rows, repeated ones too, are judged each on its own.
+    """
+    cuts = ordered_cuts(docs, text, share)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in all_spans(t, cuts)]
+                          for t in texts.to_pylist()],
+                         pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))]
+
+    return add_columns(docs, text, [FOUND], compute)
+
+
+def mask_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]", share: float = 0.05) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
+
+    Overlapping spans are replaced as one.  A null text stays null.
+    """
+    cuts = ordered_cuts(docs, text, share)
+
+    def masked(value: str | None) -> str | None:
+        done, out = 0, []
+        for start, _, end in all_spans(value, cuts):
+            if start >= done:
+                out += [value[done:start], mark]
+            done = max(done, end)
+        return "".join(out) + value[done:] if out else value
+
+    field = T.StructField(text, T.StringType())
+    return add_columns(docs, text, [field],
+                       lambda texts: [pa.array(map(masked, texts.to_pylist()), pa.string())]).select(docs.columns)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts of the known forms, a digest of their spans, and all spans as text."""
+    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s.kind != "random")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+

@@ -34,19 +34,20 @@ def add_columns(df: DataFrame, column: str, fields: list[T.StructField],
     """``df`` with ``fields`` appended, computed from ``column`` in Arrow batches.
 
     ``compute`` gets the column's values of some rows and returns one array per
-    field.  As with ``withColumn``, an input column of the same name as a new
-    field is replaced.  One output row per input row; no shuffle.
+    field.  An input column of the same name as a new field is replaced, and
+    ``column`` itself may be.  One output row per input row; no shuffle.
     """
-    rest = df.drop(*(f.name for f in fields))
-    schema = T.StructType([*rest.schema.fields, *fields])
+    new_names = {f.name.lower() for f in fields}
+    kept = [i for i, name in enumerate(df.columns) if name.lower() not in new_names]
+    schema = T.StructType([*(df.schema.fields[i] for i in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, column):
                 new = compute(piece.column(column))
-                yield pa.RecordBatch.from_arrays([*piece.columns, *new], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*(piece.column(i) for i in kept), *new], names=schema.names)
 
-    return rest.mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
