@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtable.llm.tables import add_columns, pieces
+from streamtable.llm.tables import add_columns, pieces, stored
 
 #: Characters written for a Latin letter, by that letter.  Letters that share a
 #: stand-in (``1`` for both i and l) fold to the same one.
@@ -90,21 +90,23 @@ def evidence(automaton: ahocorasick.Automaton, text: str | None) -> float:
     return total / (1 + math.log1p(len(low) / 1000))
 
 
-def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic", most_docs: int = 20_000,
-                  most_terms: int = 2_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """A lexicon from rows with a text and a 0/1 label; rows with a null are passed over.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                  label: str = "toxic", most_docs: int = 20_000, most_terms: int = 2_000,
+                  exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+    """A lexicon from texts with a 0/1 label; rows with a null are passed over.
 
-    Learns from a sample of about ``most_docs`` rows, in which equal texts count
+    Learns from a sample of about ``most_docs`` labels, in which equal texts count
     once.  A term must stand in at least one toxic text in a hundred, and its
     share among toxic texts must be ten times that among others, beyond three
     standard errors.  The ``most_terms`` heaviest terms reach the driver.
     Without any term all texts get the same score.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
     rows = rows.where("label in (0, 1)")
     share = min(1.0, most_docs / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        .dropDuplicates(["text"])
+    rows = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
+    drawn = stored(docs.sparkSession, texts.join(rows, "key").select("text", "label").dropDuplicates(["text"]), "labelled")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,6 +182,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.join(labels.where(~held_out()), "doc_id"))
+    lexicon = learn_lexicon(docs, labels.where(~held_out()))
     return score_texts(docs.withColumn("held_out", held_out()), lexicon) \
         .select("doc_id", "held_out", "score", "predicted")
