@@ -30,6 +30,9 @@ BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: A random number for every byte; capital and small ASCII letters share one.
 BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 BYTE[65:91] = BYTE[97:123]
+#: Bits of a set's sketch, kept in columns of 64.
+BITS = 512
+SKETCH = [f"bits_{i}" for i in range(BITS // 64)]
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -133,6 +136,17 @@ def block_index(texts: pa.Array, size: int, percent: int) -> list[pa.Array]:
             lists(ends, keys[np.argsort(owner, kind="stable")])]
 
 
+def parity_bits(owner: np.ndarray, shingles: np.ndarray, rows: int) -> list[pa.Array]:
+    """Per set, :data:`BITS` bits that each flip with every shingle dealt to them.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    places = BITS * owner + (mix(shingles ^ INVERSE) % np.uint64(BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=BITS * rows) % 2
+    words = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, -1)
+    return [pa.array(w, pa.int64()) for w in np.ascontiguousarray(words.T)]
+
+
 def similar_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
                       size: int = 3, percent: int = 90) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles``, ``component_id``.
@@ -163,15 +177,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
             for piece in pieces(batch, "text"):
                 owner, found = shingle_sets(piece.column("text"), size)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=piece.num_rows))])
-                yield pa.RecordBatch.from_arrays([piece.column("set"), lists(ends, found)], names=["set", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("set"), lists(ends, found), *parity_bits(owner, found, piece.num_rows)],
+                    names=["set", "shingles", *SKETCH])
 
     one_each = named.join(postings.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     texts = rows.join(one_each, "id").select("set", "text")
-    content = stored(spark, texts.mapInArrow(shingles, "set long, shingles array<long>"), "shingles")
+    content = stored(spark, texts.mapInArrow(
+        shingles,
+        "set long, shingles array<long>, " + ", ".join(f"{b} long" for b in SKETCH)), "shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         near = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").distinct()
-        both = near.join(content.toDF("a", "left"), "a").join(content.toDF("b", "right"), "b")
+        both = near.join(content.select("set", "shingles").toDF("a", "left"), "a").join(content.select("set", "shingles").toDF("b", "right"), "b")
         common = F.size(F.array_intersect("left", "right"))
         return both.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
@@ -186,11 +204,16 @@ def similar_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     placed = postings.join(groups.toDF("set", "group"), "set", "left").select("key", "set", "n", "group") \
         .withColumn("group", F.coalesce("group", "set"))
     apart = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    placed = stored(spark, placed.join(apart.select("key"), "key").select("key", "set", "n", "group"), "apart")
+    placed = stored(spark, placed.join(apart.select("key"), "key").join(content.drop("shingles"), "set")
+                    .select("key", "set", "n", "group", *SKETCH), "apart")
     main = placed.groupBy("key", "group").agg(F.count("*").alias("size")).groupBy("key") \
         .agg(F.max(F.struct("size", "group")).alias("main")).select("key", "main.group").toDF("key", "main")
-    outside = placed.join(main, "key").where("group <> main").select("key", "set", "n", "group").toDF("key", "a", "n_a", "group_a")
-    rest = outside.join(placed.toDF("key", "b", "n_b", "group_b"), "key").where("group_a <> group_b")
+    outside = placed.join(main, "key").where("group <> main").drop("main") \
+        .toDF("key", "a", "n_a", "group_a", *(f"{b}_a" for b in SKETCH))
+    # Only pairs whose sketches leave room for a link are compared in full.
+    differ = " + ".join(f"bit_count({b}_a ^ {b})" for b in SKETCH)
+    rest = outside.join(placed.withColumnsRenamed({"set": "b", "n": "n_b", "group": "group_b"}), "key") \
+        .where(f"group_a <> group_b and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)")
     more = stored(spark, linked(rest.select("a", "b", "n_a", "n_b")), "links")
     if not more.isEmpty():
         groups = connected_components(spark, first.union(more))
