@@ -34,7 +34,7 @@ def test_encoding_equals_the_library(spark):
 def test_known_secrets_and_random_strings(spark):
     # All credentials here are made up for the test.
     texts = [*ODD, "token:short then secret = 'abcdef12'", "AKIA" + "Q7" * 10, "x " + "0f" * 13 + " y",
-             "key Zk3vQ9xLr8TbW2mNc5HyJ7dPq4Fs end", "aaaaaaaaaaaaaaaaaaaaaaaa1"]
+             "key Zk3vQ9xLr8TbW2mNc5HyJ7dPq4Fs end", "zzzzzzzzzzzzzzzzzzzzzzzz1"]
     rows = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
             for r in credentials.find_secrets(frame(spark, texts)).collect()}
     n = len(ODD)
