@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: space, comma, full stop, newline and tab.
 SEPARATOR_RUN = r"[ ,.\n\t]+"
 #: Characters up to U+0020, stripped from both ends as Java's ``String.trim`` does.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 #: The lower-case ASCII vowels counted by :func:`distinct_vowels`.
 VOWELS = "[aeiou]"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from streamtable.functions import json as J
 
 #: An integer literal, optionally signed; range is checked by the cast.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 _SQL_TYPES = {"bigint": "bigint", "int": "int", "string": "string"}
 

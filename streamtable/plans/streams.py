@@ -33,6 +33,9 @@ from streamtable.streaming.table_join import table_join_stream
 PROFILE_COLUMNS = ["registertime", "gender", "regionid", "timestamp"]
 #: Files each topic source takes per micro-batch.
 FILES_PER_TRIGGER = 100
+# Streams with a lateness bound take no such limit unless the caller sets one: a
+# watermark moves between micro-batches, and files of a stored topic need not be
+# in time order, so records of files read later would be dropped as late.
 
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str, per_trigger: int | None = None,
@@ -225,7 +228,7 @@ def _control_folder(spark: SparkSession, folder: str) -> str:
 
 
 def pageview_enrichment_stream(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        files_per_trigger: int | None = None) -> DataFrame:
     """The as-of enrichment run live over both topics (append mode).
 
     Views are held until both inputs have passed their time, so a late
@@ -257,7 +260,7 @@ def _message_author_stream(spark: SparkSession, data_dir: str, control: str,
 
 
 def message_author_as_of_stream(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        files_per_trigger: int | None = None) -> DataFrame:
     """Live messages joined to their author's profile as of each message's
     record time, over both topics as streams (append mode).
 
@@ -283,7 +286,7 @@ _CHAINED_STATE_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.en
 
 
 def region_counts_resume(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        files_per_trigger: int | None = None) -> DataFrame:
     """Region window counts over the live enrichment, stopped after the first
     micro-batch and resumed from the checkpoint; the folded counts keep the
     groups above one view."""
@@ -308,7 +311,7 @@ def region_counts_resume(spark: SparkSession, data_dir: str,
 
 
 def region_counts_append(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "3 hours") -> DataFrame:
+        files_per_trigger: int | None = None, lateness: str = "3 hours") -> DataFrame:
     """Region window counts emitted once per closed window, with bounded state.
 
     Two chained queries: the live enrichment writes enriched views to a file
@@ -357,7 +360,7 @@ def order_shipment_join_stream(spark: SparkSession, data_dir: str,
 
 
 def order_shipment_join_bounded(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "3 hours") -> DataFrame:
+        files_per_trigger: int | None = None, lateness: str = "3 hours") -> DataFrame:
     """The order-shipment interval join with watermarks on both streams.
 
     With both record times watermarked, Spark drops an order or shipment from

@@ -34,8 +34,8 @@ def topic_records(df: DataFrame, topic: str, key: Column | None, value: Column,
     A keyed record's partition follows its key, so one key's records share a
     partition; keyless records spread by value.  Offsets rise with time within
     a topic partition and are unique: rows are range-partitioned on
-    ``(partition, timestamp)`` into ``tasks`` slices (default: the shuffle
-    partition count), so a large or hot topic partition spreads over many
+    ``(partition, timestamp)``, equal times by hash, into ``tasks`` slices (default:
+    the shuffle partition count), so a large or hot topic partition spreads over many
     tasks, and each slice numbers its rows after the slices before it.
     ``keep`` lists extra columns (such as provenance) carried next to the
     envelope.
@@ -46,9 +46,9 @@ def topic_records(df: DataFrame, topic: str, key: Column | None, value: Column,
     spread = F.when(k.isNotNull(), F.xxhash64(k)).otherwise(F.xxhash64(v))
     shaped = df.select(k.alias("key"), v.alias("value"), F.lit(topic).alias("topic"),
                        F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
-                       ts.cast("timestamp").alias("timestamp"), *(keep or []))
+                       ts.cast("timestamp").alias("timestamp"), spread.alias("_spread"), *(keep or []))
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = shaped.repartitionByRange(n, "partition", "timestamp").sortWithinPartitions(
+    ordered = shaped.repartitionByRange(n, "partition", "timestamp", "_spread").sortWithinPartitions(
         "partition", "timestamp")
     with_offset = ordered.withColumn("offset", F.monotonically_increasing_id())
     return with_offset.select(*[f.name for f in ENVELOPE.fields], *(keep or []))
@@ -76,12 +76,12 @@ def read_published_json(spark: SparkSession, path: str, schema: T.StructType | s
 def bulk_index_lines(df: DataFrame, index: str, id_col: str, doc_col: str) -> DataFrame:
     """Search-index bulk lines: an action line then the document, per row.
 
-    The action names the index and document id; the document is written as
-    is, so schemaless JSON reaches the index unchanged.
+    The action names the index and document id.  Line breaks between the
+    document's tokens become blanks, because a document takes one line.
     """
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),
                                          F.col(id_col).alias("_id")).alias("index")))
-    return df.select(F.concat_ws("\n", action, F.col(doc_col)).alias("value"))
+    return df.select(F.concat_ws("\n", action, F.regexp_replace(F.col(doc_col), r"[\r\n]+", " ")).alias("value"))
 
 
 def write_bulk_file(df: DataFrame, path: str, index: str, id_col: str, doc_col: str) -> None:

@@ -202,3 +202,17 @@ def test_table_join_changelog_emits_delete_when_match_ends(spark, scratch):
     run = run_batches(changes, folder + "/out", folder + "/ck", mode="update")
     rows = sorted((tuple(r) for r in emitted(spark, run).collect()), key=lambda r: r[-1])
     assert rows == [(1, "Leeds", "UK", 16000.0, False, 0), (1, None, None, None, True, 1)]
+
+
+def test_many_files_out_of_time_order_lose_no_rows(spark, sf0001, scratch):
+    """Topics of 300 files, ordered by partition and offset, at default settings."""
+    for name in ("new_orders", "shipments"):
+        df = pq.read_table(os.path.join(sf0001, f"{name}.parquet")).to_pandas() \
+            .sort_values(["partition", "offset"], kind="stable")
+        schema = pq.read_schema(os.path.join(sf0001, f"{name}.parquet"))
+        os.makedirs(f"{scratch}/{name}.parquet")
+        step = -(-len(df) // 300)
+        for i in range(0, len(df), step):
+            pq.write_table(pa.Table.from_pandas(df[i:i + step], schema=schema, preserve_index=False),
+                           f"{scratch}/{name}.parquet/part-{i:06d}.parquet")
+    same(streams.order_shipment_join_bounded(spark, scratch), orders.order_shipment_join(spark, scratch))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtable.functions import text as X
+from streamtable.operators.decode import INTEGER_TEXT
 
 # (text, words_trimmed, words_untrimmed, digits, vowels)
 CASES = [
@@ -48,3 +49,9 @@ def test_many_digits_sum_as_double(spark):
     df = spark.createDataFrame([("9" * 40,), ("x",)], "t string")
     (total,) = df.select(F.sum(X.digits_number(F.col("t")))).first()
     assert total == pytest.approx(float("9" * 40), rel=1e-12)
+
+
+def test_only_the_very_end_counts_as_the_end(spark):
+    row = spark.createDataFrame([("a \x85", "12\n")], "text string, number string").select(
+        X.words_trimmed(F.col("text")).alias("n"), F.col("number").rlike(INTEGER_TEXT).alias("fits")).first()
+    assert (row.n, row.fits) == (2, False)
