@@ -10,7 +10,6 @@ string, and a group's first member is the occurrence that stays.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
