@@ -1,11 +1,17 @@
 """Removes every byte string of a given length that has occurred before.
 
 All suffixes of all texts are ordered by their first ``size`` bytes only, most
-significant digit first; what is then still equal is a repeated string.  The
-first digit is the content around an anchor: of every ``size`` bytes, a position
-chosen by content alone, so equal strings have equal anchors.  Suffixes whose
-anchor occurs once are done after that pass.  The second digit is the whole
-string, and a group's first member is the occurrence that stays.
+significant digit first; what is then still equal is a repeated string.
+
+* The first digit is the content around an anchor: of every ``size`` bytes, a
+  position chosen by content alone, so equal strings have equal anchors.
+  Suffixes whose anchor occurs once are done after that pass.
+* The second digit is all that strings with this anchor can hold.  Where it is
+  equal, all those strings are equal, and one row stands for all their suffixes.
+* The third digit is the whole string.  Only suffixes near the ends of repeated
+  passages get that far.
+
+A group's first member is the occurrence that stays.
 """
 
 from __future__ import annotations
@@ -27,15 +33,19 @@ EXACT = BYTE.copy()
 EXACT[65:91] = np.random.default_rng(13).integers(1, 2**63, 26, np.uint64)
 
 
-def string_hashes(raw: np.ndarray, size: int, table: np.ndarray) -> np.ndarray:
-    """Hash of the ``size`` bytes from each position on."""
-    if len(raw) < size:
-        return np.zeros(0, np.uint64)
-    power = np.full(len(raw), BASE)
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each start and end."""
+    power = np.full(len(raw) + 1, BASE)
     power[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[raw] * np.cumprod(power))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[raw] * np.cumprod(power[:-1]))])
     power[1:] = INVERSE
-    return mix((sums[size:] - sums[:-size]) * np.cumprod(power)[:len(raw) - size + 1])
+    return mix((sums[ends] - sums[starts]) * np.cumprod(power)[starts])
+
+
+def string_hashes(raw: np.ndarray, size: int, table: np.ndarray) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on."""
+    starts = np.arange(max(len(raw) - size + 1, 0))
+    return span_hashes(raw, starts, starts + size, table)
 
 
 def sliding(x: np.ndarray, width: int, least: bool) -> np.ndarray:
@@ -47,22 +57,34 @@ def sliding(x: np.ndarray, width: int, least: bool) -> np.ndarray:
     return x
 
 
-def anchors(raw: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors: each string holds one or more."""
+def anchors(raw: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the anchors, their hashes, and hashes of all that their strings hold.
+
+    Each string holds one anchor or more.
+    """
     gram = size // 2
     codes, width = string_hashes(raw, gram, EXACT), size - gram + 1
     if len(raw) < size:
-        return np.zeros(0, np.int64), codes[:0]
+        return np.zeros(0, np.int64), codes[:0], codes[:0]
     least = sliding(codes, width, True)
     edge = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, False) == codes)
-    return at, codes[at]
+    start, end = np.maximum(at - width + 1, 0), np.minimum(at + size, len(raw))
+    # At the ends of a text fewer strings hold the anchor, so the extents count too.
+    extents = ((at - start) * (size + 1) + end - at).astype(np.uint64)
+    return at, codes[at], mix(span_hashes(raw, start, end, OTHER) + mix(extents))
 
 
-def uncut(raw: np.ndarray, size: int, repeated: np.ndarray) -> np.ndarray:
-    """Starts of the strings whose own anchor is among the ``repeated`` positions."""
+def uncut(raw: np.ndarray, size: int, at: np.ndarray) -> np.ndarray:
+    """Starts of the strings whose own anchor equals one of those at these positions."""
     codes = string_hashes(raw, size // 2, EXACT)
-    return np.flatnonzero(np.isin(sliding(codes, size - size // 2 + 1, True), codes[repeated]))
+    return np.flatnonzero(np.isin(sliding(codes, size - size // 2 + 1, True), codes[at]))
+
+
+def strings_around(at: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Sorted starts of all strings that hold the anchors at these positions."""
+    starts = (at[:, None] - np.arange(size - size // 2 + 1)).ravel()
+    return np.unique(starts[(starts >= 0) & (starts <= length - size)])
 
 
 def covered(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -85,9 +107,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     with a smaller key, or earlier in the same text.  ``spans`` are the maximal
     removed runs as ``start, end``.  Null texts count as empty.  Texts of equal
     keys are ordered by their hash, and repeated rows are treated alike; rows
-    with a null key come first.
+    with a null key come last.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
+        .withColumn("id", F.coalesce("key", F.lit(2**63 - 1))) \
         .withColumn("hash", F.xxhash64("text"))
     # Equal texts share everything: only the first of them is compared.
     first = stored(spark, rows.groupBy("hash").agg(F.min("id").alias("id")), "first-texts")
@@ -97,31 +120,38 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
         for batch in batches:
             for piece in pieces(batch, "text"):
                 found = [anchors(raw, size) for raw in raw_texts(piece.column("text"))]
-                counts = [len(at) for at, _ in found]
-                owner = piece.column("hash").to_numpy()
+                counts = [len(at) for at, *_ in found]
+                at, anchor, around = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(owner, counts), pa.int64()),
-                     pa.array(np.concatenate([x[0] for x in found]), pa.int64()),
-                     pa.array(np.concatenate([x[1] for x in found]).view(np.int64), pa.int64())],
-                    names=["hash", "at", "anchor"])
-
-    digits = unique.select("hash", "text").mapInArrow(find, "hash long, at long, anchor long")
-    again = digits.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    alive = digits.join(again, "anchor").groupBy("hash").agg(F.collect_set("at").alias("at"))
+                    [*(pa.array(np.repeat(piece.column(c).to_numpy(), counts), pa.int64()) for c in ("id", "hash")),
+                     pa.array(at, pa.int64()), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))],
+                    names=["id", "hash", "at", "anchor", "around"])
+
+    digits = unique.select("id", "hash", "text").mapInArrow(find, "id long, hash long, at long, anchor long, around long")
+    again = stored(spark, digits.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    alive = stored(spark, digits.join(again, "anchor"), "repeated-anchors")
+    groups = stored(spark, alive.groupBy("anchor", "around").agg(F.min(F.struct("id", "hash", "at")).alias("first")), "surroundings")
+    differing = groups.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = stored(spark, alive.join(groups, ["anchor", "around"]).where("first <> struct(id, hash, at)")
+                      .groupBy("hash").agg(F.collect_set("at").alias("gone")), "repeated")
+    unsettled = groups.join(differing, "anchor").select("first.hash", "first.at") \
+        .groupBy("hash").agg(F.collect_set("at").alias("at"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                for id_, code, raw, at in zip(piece.column("id").to_pylist(), piece.column("hash").to_pylist(),
-                                              raw_texts(piece.column("text")), piece.column("at")):
-                    starts = uncut(raw, size, np.array(at.as_py(), np.int64))
-                    whole = [string_hashes(raw, size, t)[starts].view(np.int64) for t in (EXACT, OTHER)]
+                for id_, code, raw, at, gone in zip(piece.column("id").to_pylist(), piece.column("hash").to_pylist(),
+                                                    raw_texts(piece.column("text")), piece.column("at"), piece.column("gone")):
+                    gone = strings_around(np.array(gone.as_py() or [], np.int64), len(raw), size)
+                    starts = np.setdiff1d(uncut(raw, size, np.array(at.as_py(), np.int64)), gone, assume_unique=True)
+                    whole = [span_hashes(raw, starts, starts + size, t).view(np.int64) for t in (EXACT, OTHER)]
                     n = len(starts)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([id_] * n, pa.int64()), pa.array([code] * n, pa.int64()), pa.array(starts, pa.int64()),
                          *(pa.array(w, pa.int64()) for w in whole)], names=["id", "hash", "start", "a", "b"])
 
-    suffixes = stored(spark, unique.join(alive, "hash").select("id", "hash", "text", "at").mapInArrow(
+    suffixes = stored(spark, unique.join(unsettled, "hash").join(repeated, "hash", "left")
+                      .select("id", "hash", "text", "at", "gone").mapInArrow(
         strings, "id long, hash long, start long, a long, b long"), "suffixes")
     earliest = suffixes.groupBy("a", "b").agg(F.min(F.struct("id", "hash", "start")).alias("first"), F.count("*").alias("n")) \
         .where("n > 1").select("a", "b", "first")
@@ -132,21 +162,23 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
         for batch in batches:
             for piece in pieces(batch, "text"):
                 spans, kept, sizes = [], [], []
-                for raw, copy, starts in zip(raw_texts(piece.column("text")), piece.column("copy").to_pylist(),
-                                             piece.column("starts")):
+                for raw, copy, gone, starts in zip(raw_texts(piece.column("text")), piece.column("copy").to_pylist(),
+                                                   piece.column("gone"), piece.column("starts")):
+                    gone, starts = (np.array(x.as_py() or [], np.int64) for x in (gone, starts))
                     gone = [(0, len(raw))] if copy and len(raw) >= size else \
-                        covered(np.sort(np.array(starts.as_py() or [], np.int64)), size)
+                        covered(np.union1d(strings_around(gone, len(raw), size), starts), size)
                     ends = [0, *(x for span in gone for x in span), len(raw)]
                     spans.append([{"start": a, "end": b} for a, b in gone])
                     kept.append(b"".join(raw[a:b].tobytes() for a, b in zip(ends[::2], ends[1::2])))
                     sizes.append(len(raw))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(sizes, pa.int64()),
+                    [piece.column("key"), pa.array(sizes, pa.int64()),
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                      pa.array(kept, pa.binary())], names=[key, "n_bytes", "spans", "kept"])
 
-    placed = rows.join(first.toDF("hash", "first"), "hash", "left").join(later, "hash", "left") \
-        .select("id", "text", (~F.col("id").eqNullSafe(F.col("first"))).alias("copy"), "starts")
+    placed = rows.join(first.toDF("hash", "first"), "hash", "left").join(repeated, "hash", "left") \
+        .join(later, "hash", "left") \
+        .select("key", "text", (F.col("id") != F.col("first")).alias("copy"), "gone", "starts")
     return placed.mapInArrow(keep, f"`{key}` long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 

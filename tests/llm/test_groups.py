@@ -76,6 +76,14 @@ def test_repeats_against_a_model(spark):
         assert bytes(got[i].kept) == bytes(c for c, x in zip(raw, gone) if not x)
 
 
+def test_repeats_of_rows_without_a_key_yield(spark):
+    passage = "".join(random.Random(6).choices("abcdef ", k=150))
+    docs = spark.createDataFrame([(None, passage + "!"), (2**60 + 1, passage), (None, None)], "doc_id long, text string")
+    got = {(r.doc_id, r.n_bytes): bytes(r.kept) for r in repeats.remove_repeats(spark, docs).collect()}
+    assert got == {(None, 151): b"!", (2**60 + 1, 150): passage.encode(), (None, 0): b""}
+    assert repeats.remove_repeats(spark, docs.limit(0)).count() == 0
+
+
 def test_benchmark_hits_by_hand(spark):
     long = " ".join(f"w{i}" for i in range(20))
     items = spark.createDataFrame([(1, long), (2, "Just FOUR short words"), (3, None), (4, "...")], "item_id long, text string")
