@@ -95,6 +95,11 @@ def enriched_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(views, versions)
 
 
+def publish_views(enriched: DataFrame, path: str, topic: str) -> None:
+    """Persists enriched views as a topic; each record keeps the time of its view."""
+    publish_json(enriched, path, topic, timestamp=F.col("timestamp"), columns=ENRICHED_COLUMNS)
+
+
 # ----------------------------------------------------------------- jobs
 
 
@@ -145,9 +150,8 @@ def repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def pageview_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched view stream, persisted as topic ``pageviews_enriched``
     (JSON values) and read back from it."""
-    enriched = enriched_views(spark, data_dir).select(*ENRICHED_COLUMNS)
     folder = work_folder(spark, "pageviews_enriched")
-    publish_json(enriched, folder, "pageviews_enriched")
+    publish_views(enriched_views(spark, data_dir), folder, "pageviews_enriched")
     return read_published_json(spark, folder, ENRICHED_SCHEMA)
 
 
@@ -156,7 +160,7 @@ def female_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     stream ``pageviews_female``."""
     female = enriched_views(spark, data_dir).where(F.col("gender") == "FEMALE")
     folder = work_folder(spark, "pageviews_female")
-    publish_json(female.select(*ENRICHED_COLUMNS), folder, "pageviews_female")
+    publish_views(female, folder, "pageviews_female")
     return read_published_json(spark, folder, ENRICHED_SCHEMA)
 
 
@@ -166,7 +170,7 @@ def female_pageviews_r8_r9(spark: SparkSession, data_dir: str) -> DataFrame:
     female = enriched_views(spark, data_dir).where(F.col("gender") == "FEMALE")
     region = female.where(F.col("regionid").like("%_8") | F.col("regionid").like("%_9"))
     folder = work_folder(spark, "pageviews_enriched_r8_r9")
-    publish_json(region.select(*ENRICHED_COLUMNS), folder, "pageviews_enriched_r8_r9")
+    publish_views(region, folder, "pageviews_enriched_r8_r9")
     return read_published_json(spark, folder, ENRICHED_SCHEMA)
 
 

@@ -24,7 +24,6 @@ from streamtable.plans import pageviews as PV
 from streamtable.plans import tweets as TW
 from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
-from streamtable.sources.sinks import publish_json
 from streamtable.sources.topics import distinct_records, read_topic_stream, stream_path, with_text
 from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
 from streamtable.streaming.runner import emitted, run_batches, run_file_sink
@@ -95,27 +94,28 @@ def users_table_upsert(spark: SparkSession, data_dir: str,
 
     Batch ``N`` merges its changes into version ``N - 1`` of the table and
     writes version ``N``; a retried batch rewrites the same version from the
-    same inputs, so it is harmless.  The query stops after its first batch and
+    same inputs, so it is harmless.  Deletes stay in the stored table with their
+    offset, so a late copy of an older profile does not bring a user back.  The query stops after its first batch and
     resumes from its checkpoint.
     """
     folder = work_folder(spark, "users_table")
     table = folder + "/table"
-    cols = PROFILE_COLUMNS + ["offset"]
+    cols = PROFILE_COLUMNS + ["offset", "deleted"]
     schema = T.StructType([T.StructField("userid", T.StringType()),
                            T.StructField("registertime", T.LongType()),
                            T.StructField("gender", T.StringType()),
                            T.StructField("regionid", T.StringType()),
                            T.StructField("timestamp", T.TimestampType()),
-                           T.StructField("offset", T.LongType())])
+                           T.StructField("offset", T.LongType()),
+                           T.StructField("deleted", T.BooleanType())])
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        changes = latest_by_key(batch, ["userid"], ["offset"], cols + ["deleted"])
+        changes = latest_by_key(batch, ["userid"], ["offset"], cols)
         if epoch == 0:
             previous = spark.createDataFrame([], schema)
         else:
             previous = spark.read.schema(schema).parquet(f"{table}/v-{epoch - 1:012d}")
-        merged = latest_by_key(previous.withColumn("deleted", F.lit(False)).unionByName(changes),
-                               ["userid"], ["offset"], cols, deleted="deleted")
+        merged = latest_by_key(previous.unionByName(changes), ["userid"], ["offset"], cols)
         merged.write.mode("overwrite").parquet(f"{table}/v-{epoch:012d}")
         versions.append(epoch)
 
@@ -133,8 +133,8 @@ def users_table_upsert(spark: SparkSession, data_dir: str,
         return spark.createDataFrame([], "userid STRING, registertime BIGINT, gender STRING, "
                                          "regionid STRING, updated_at TIMESTAMP")
     stored = spark.read.schema(schema).parquet(f"{table}/v-{max(versions):012d}")
-    return stored.select("userid", "registertime", "gender", "regionid",
-                         F.col("timestamp").alias("updated_at"))
+    return stored.where(~F.col("deleted")).select("userid", "registertime", "gender", "regionid",
+                                                  F.col("timestamp").alias("updated_at"))
 
 
 def tweet_users_changelog_stream(spark: SparkSession, data_dir: str,
@@ -184,8 +184,7 @@ def json_file_export(spark: SparkSession, data_dir: str,
     micro-batch and resuming, and the folder is read with declared types.
     """
     folder = work_folder(spark, "json_file_export")
-    publish_json(PV.enriched_views(spark, data_dir).select(*PV.ENRICHED_COLUMNS),
-                 folder + "/pageviews_enriched", "pageviews_enriched")
+    PV.publish_views(PV.enriched_views(spark, data_dir), folder + "/pageviews_enriched", "pageviews_enriched")
 
     def query() -> DataFrame:
         rec = read_topic_stream(spark, folder + "/pageviews_enriched", files_per_trigger)

@@ -60,9 +60,12 @@ def write_topic(records: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def publish_json(df: DataFrame, path: str, topic: str, key: Column | None = None,
-                 timestamp: Column | None = None, partitions: int = 8) -> None:
-    """Persists a result as a topic whose values are JSON objects of its rows."""
-    value = json_object(*[F.col(c) for c in df.columns])
+                 timestamp: Column | None = None, partitions: int = 8, columns: list[str] | None = None) -> None:
+    """Persists a result as a topic whose values are JSON objects of its rows.
+
+    ``columns`` names those that go into the values (default: all).
+    """
+    value = json_object(*[F.col(c) for c in columns or df.columns])
     write_topic(topic_records(df, topic, key, value, timestamp, partitions), path)
 
 

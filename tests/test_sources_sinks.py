@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import record, write_topic_table
 from streamtable.functions.udf import apply_python
+from streamtable.plans import pageviews, tweets
 from streamtable.sources.sinks import (bulk_index_lines, publish_json, read_published_json,
                                        topic_records, write_topic)
 from streamtable.sources.topics import from_offsets, read_lines_stream, read_topic
@@ -78,3 +79,21 @@ def test_write_topic_folder(spark, scratch):
     write_topic(topic_records(df, "x", F.col("k"), F.col("v"), F.timestamp_millis("t")), scratch + "/x")
     r = read_topic(spark, scratch + "/x").first()
     assert (bytes(r.key), bytes(r.value), r.topic) == (b"k", b"v", "x")
+
+
+def test_stored_views_keep_their_time(spark, sf0001, scratch):
+    path = scratch + "/enriched"
+    pageviews.publish_views(pageviews.enriched_views(spark, sf0001), path, "enriched")
+    stored = read_topic(spark, path).select(
+        "timestamp", F.from_json(F.col("value").cast("string"), pageviews.ENRICHED_SCHEMA).alias("v")).select("timestamp", "v.*")
+    want = pageviews.pageview_region_counts(spark, sf0001)
+    assert want.count() > 0
+    assert sorted(map(str, pageviews.region_counts(stored).select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_every_tweet_is_written(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(tweets, "work_folder", lambda spark, name: f"{scratch}/{name}")
+    tweets.tweet_user_join(spark, sf0001)
+    written = spark.read.parquet(f"{scratch}/tweet_user_join/out-tweets")
+    every = tweets.tweet_fields(tweets.read_archive(spark, sf0001))
+    assert written.count() == every.count() > 0

@@ -216,3 +216,17 @@ def test_many_files_out_of_time_order_lose_no_rows(spark, sf0001, scratch):
             pq.write_table(pa.Table.from_pandas(df[i:i + step], schema=schema, preserve_index=False),
                            f"{scratch}/{name}.parquet/part-{i:06d}.parquet")
     same(streams.order_shipment_join_bounded(spark, scratch), orders.order_shipment_join(spark, scratch))
+
+
+def test_late_copy_of_a_profile_does_not_bring_a_deleted_user_back(spark, scratch):
+    import json as _json
+    from helpers import record, write_topic_table
+
+    def profile(offset, user):
+        value = _json.dumps({"registertime": 1, "gender": "MALE", "regionid": "A", "userid": user})
+        return record("users", 0, offset, offset, value, user)
+
+    write_topic_table(scratch, "user_profiles", [
+        profile(0, "User_1"), record("users", 0, 1, 1, None, "User_1"), profile(0, "User_1"), profile(2, "User_2")],
+        segments=4)
+    assert [r.userid for r in streams.users_table_upsert(spark, scratch, files_per_trigger=1).collect()] == ["User_2"]
