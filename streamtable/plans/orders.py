@@ -93,6 +93,42 @@ def all_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def channel_order_units_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered per item, feed and hour of record time.
+
+    Copies of a record count once; groups with no known number of units stay,
+    with null units.
+    """
+    feeds = spark.read.parquet(table_path(data_dir, "channel_orders")).select(
+        "topic", "partition", "offset", "timestamp", "itemid", "orderunits").distinct()
+    hour = F.window("timestamp", "1 hour")
+    units = tag_by(feeds, "topic", CHANNEL_LABELS).groupBy(hour.alias("hour"), "src", "itemid").agg(
+        F.sum("orderunits").alias("units"))
+    return units.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
+                        "src", "itemid", "units")
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str, within: str = "1 hour") -> DataFrame:
+    """Whether and when every order shipped, and whether any shipment lay ``within`` reach of it.
+
+    An order sent again is the same order: its earliest record counts.
+    """
+    ordered = orders(topic_text(spark, data_dir, "new_orders", distinct=False)).where("order_id is not null")
+    first = ordered.groupBy("order_id").agg(F.min(
+        F.struct("timestamp", "partition", "offset", "total_amount", "customer_name")).alias("first"))
+    first = first.select("order_id", F.col("first.timestamp").alias("ordered_at"), "first.total_amount", "first.customer_name")
+    sent = shipments(topic_text(spark, data_dir, "shipments", distinct=False)).select(
+        "partition", "offset", F.col("timestamp").alias("shipped_at"), "order_id").distinct()
+    reach = F.expr(f"INTERVAL {within}")
+    near = F.col("shipped_at").between(F.col("ordered_at") - reach, F.col("ordered_at") + reach)
+    # An inner join, so that the shipments of one hot order can be split over tasks.
+    shipped = sent.join(first.select("order_id", "ordered_at"), "order_id").groupBy("order_id").agg(
+        F.count("*").alias("shipments"), F.min("shipped_at").alias("first_shipped_at"), F.max(near).alias("in_time"))
+    return first.join(shipped, "order_id", "left").select(
+        "order_id", "ordered_at", "total_amount", "customer_name", F.coalesce("shipments", F.lit(0)).alias("shipments"),
+        "first_shipped_at", F.coalesce("in_time", F.lit(False)).alias("in_time"))
+
+
 def avro_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feeds written as Avro and read back by the files' own schema."""
     folder = work_folder(spark, "channel_orders_avro")

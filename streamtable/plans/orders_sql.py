@@ -53,3 +53,19 @@ SELECT DISTINCT CASE topic WHEN 'orders_local' THEN 'LOCAL' WHEN 'orders_3rdpart
 FROM channel_orders"""
 
 ORDER_FEEDS_SQL = "SELECT * FROM channel_orders"
+
+CHANNEL_UNITS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+       CASE topic WHEN 'orders_local' THEN 'LOCAL' WHEN 'orders_3rdparty' THEN '3RD PARTY' END AS src,
+       itemid, sum(orderunits) AS units
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM channel_orders)
+GROUP BY ALL"""
+
+ORDER_FULFILMENT_SQL = "WITH " + ORDERS + "," + SHIPMENTS + """,
+f AS (SELECT * FROM o WHERE order_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp", "partition", "offset") = 1)
+SELECT f.order_id, f."timestamp" AS ordered_at, f.total_amount, f.customer_name, count(s."offset") AS shipments,
+       min(s."timestamp") AS first_shipped_at,
+       coalesce(bool_or(s."timestamp" BETWEEN f."timestamp" - INTERVAL 1 HOUR AND f."timestamp" + INTERVAL 1 HOUR), false) AS in_time
+FROM f LEFT JOIN s ON f.order_id = s.order_id GROUP BY ALL"""

@@ -9,7 +9,7 @@ tumbling-window counts from the enriched stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtable.config import work_folder
@@ -100,13 +100,22 @@ def publish_views(enriched: DataFrame, path: str, topic: str) -> None:
     publish_json(enriched, path, topic, timestamp=F.col("timestamp"), columns=ENRICHED_COLUMNS)
 
 
+def views_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Conforming views with ``partition``, ``offset`` and ``columns``, copies dropped.
+
+    Only the decoded columns asked for are shuffled to find the copies, never
+    the raw values.
+    """
+    views = conforming_views(topic_text(spark, data_dir, "pageviews", distinct=False))
+    return views.select("partition", "offset", *columns).distinct()
+
+
 # ----------------------------------------------------------------- jobs
 
 
 def decode_delimited_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views decoded by position into typed columns; misfits dropped."""
-    return conforming_views(topic_text(spark, data_dir, "pageviews")).select(
-        "partition", "offset", "timestamp", "viewtime", "userid", "pageid")
+    return views_once(spark, data_dir, "timestamp", "viewtime", "userid", "pageid")
 
 
 def pageview_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +133,14 @@ def pageview_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageview_first_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Page ids of the first ``n`` views by (record time, partition, offset)."""
-    views = conforming_views(topic_text(spark, data_dir, "pageviews"))
+    views = views_once(spark, data_dir, "timestamp", "pageid")
     top = first_n(views, n, ["timestamp", "partition", "offset"])
     return top.select("rank", "partition", "offset", "pageid")
 
 
 def page_window_counts(spark: SparkSession, data_dir: str, size: str = "60 seconds") -> DataFrame:
     """Views per page and tumbling window of record time."""
-    views = conforming_views(topic_text(spark, data_dir, "pageviews"))
+    views = views_once(spark, data_dir, "timestamp", "pageid")
     return tumbling_count(views, "timestamp", size, ["pageid"], "views")
 
 
@@ -140,13 +149,33 @@ def repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The windowed table is written as Avro and read back from the files.
     """
-    views = conforming_views(topic_text(spark, data_dir, "pageviews"))
+    views = views_once(spark, data_dir, "timestamp", "userid", "pageid")
     counts = tumbling_count(views, "timestamp", "1 minute", ["userid", "pageid"], "visits")
     folder = work_folder(spark, "repeat_visits")
     write_avro(count_having(counts, "visits", 1), folder)
     return read_avro(spark, folder)
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's views grouped into visits that end after 30 minutes without one.
+
+    Views of one half-hour of the clock always share a visit, so they are first
+    reduced to one row per user and half-hour.  Only those rows are put in order,
+    which keeps users with very many views small.
+    """
+    views = views_once(spark, data_dir, "timestamp", "userid", "pageid").where("userid is not null")
+    view = F.struct("timestamp", "partition", "offset", "pageid")
+    parts = views.groupBy("userid", F.window("timestamp", "30 minutes").alias("half_hour")).agg(
+        F.min(view).alias("entry"), F.max(view).alias("exit"), F.count("*").alias("views"))
+    in_order = Window.partitionBy("userid").orderBy("entry")
+    starts = parts.withColumn("starts", F.coalesce(
+        F.col("entry.timestamp") > F.lag("exit.timestamp").over(in_order) + F.expr("INTERVAL 30 MINUTES"), F.lit(True)))
+    visits = starts.withColumn("visit", F.sum(F.col("starts").cast("int")).over(in_order)).groupBy("userid", "visit").agg(
+        F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("views").alias("views"))
+    return visits.select("userid", F.col("entry.timestamp").alias("visit_start"), F.col("exit.timestamp").alias("visit_end"),
+                         "views", F.col("entry.pageid").alias("entry_page"), F.col("exit.pageid").alias("exit_page"))
+
+
 def pageview_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched view stream, persisted as topic ``pageviews_enriched``
     (JSON values) and read back from it."""

@@ -118,3 +118,21 @@ SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS window_start,
        to_timestamp((epoch_ms("timestamp") // 60000) * 60 + 60) AS window_end,
        count(*) AS views
 FROM views GROUP BY ALL""")
+
+VISITS_SQL = "WITH " + CONFORMING_VIEWS + """,
+marked AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= 1800000 THEN 0 ELSE 1 END AS starts
+  FROM views WHERE userid IS NOT NULL
+  WINDOW w AS (PARTITION BY userid ORDER BY "timestamp", "partition", "offset")),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY userid ORDER BY "timestamp", "partition", "offset"
+                              ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT userid, min("timestamp") AS visit_start, max("timestamp") AS visit_end, count(*) AS views,
+       first(pageid ORDER BY "timestamp", "partition", "offset") AS entry_page,
+       last(pageid ORDER BY "timestamp", "partition", "offset") AS exit_page
+FROM numbered GROUP BY userid, visit"""
+
+PAGE_AUDIENCE_SQL = "WITH " + CONFORMING_VIEWS + "," + PROFILE_VERSIONS + """,
+users AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY userid ORDER BY "offset" DESC) = 1)
+SELECT v.pageid, u.regionid, u.gender, count(*) AS views
+FROM views v LEFT JOIN users u ON v.userid = u.userid AND NOT u.deleted GROUP BY ALL"""

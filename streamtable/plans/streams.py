@@ -26,7 +26,7 @@ from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
 from streamtable.sources.topics import distinct_records, read_topic_stream, stream_path, with_text
 from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
-from streamtable.streaming.runner import emitted, run_batches, run_file_sink
+from streamtable.streaming.runner import emitted, last_result, run_batches, run_file_sink
 from streamtable.streaming.table_join import table_join_stream
 
 PROFILE_COLUMNS = ["registertime", "gender", "regionid", "timestamp"]
@@ -43,6 +43,15 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str, per_trigger: int
     return with_text(distinct_records(s) if distinct else s)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, per_trigger: int | None = None) -> DataFrame:
+    """A table that is not a topic dump, read continuously with its own columns."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(per_trigger))
+    return reader.parquet(stream_path(path))
+
+
 # ----------------------------------------------------------------- scans
 
 
@@ -148,11 +157,7 @@ def tweet_users_changelog_stream(spark: SparkSession, data_dir: str,
     micro-batch and resumed from the checkpoint; the folded changelog is the
     table the batch job builds.
     """
-    path = table_path(data_dir, "tweet_archive")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    archive = reader.parquet(stream_path(path)).select("file", "line_no", "line")
+    archive = table_stream(spark, data_dir, "tweet_archive", files_per_trigger).select("file", "line_no", "line")
     updates = latest_by_key(TW.embedded_users(archive), ["user_id"], TW.ARCHIVE_ORDER, ["user_json"])
     folder = work_folder(spark, "tweet_users_changelog_stream")
     run = run_batches(updates, folder + "/out", folder + "/checkpoint", mode="update",
@@ -196,7 +201,7 @@ def json_file_export(spark: SparkSession, data_dir: str,
     return spark.read.schema(PV.ENRICHED_SCHEMA).json(folder + "/out")
 
 
-def _enrichment_stream(spark: SparkSession, data_dir: str, control: str, files_per_trigger: int,
+def enrichment_stream(spark: SparkSession, data_dir: str, control: str, files_per_trigger: int,
                        lateness: str = "3 hours") -> DataFrame:
     views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger,
                                              distinct=False))
@@ -220,7 +225,7 @@ def _enrichment_stream(spark: SparkSession, data_dir: str, control: str, files_p
                       F.when(live, F.col("gender")).alias("gender"))
 
 
-def _control_folder(spark: SparkSession, folder: str) -> str:
+def control_folder(spark: SparkSession, folder: str) -> str:
     control = folder + "/control"
     spark.createDataFrame([], control_schema()).write.parquet(control)
     return control
@@ -235,11 +240,11 @@ def pageview_enrichment_stream(spark: SparkSession, data_dir: str,
     are drained, an end-of-input control row flushes the views still held.
     """
     folder = work_folder(spark, "pageview_enrichment_stream")
-    control = _control_folder(spark, folder)
-    query = _enrichment_stream(spark, data_dir, control, files_per_trigger).select(*PV.ENRICHED_COLUMNS)
+    control = control_folder(spark, folder)
+    query = enrichment_stream(spark, data_dir, control, files_per_trigger).select(*PV.ENRICHED_COLUMNS)
     run = run_batches(query, folder + "/out", folder + "/checkpoint", mode="append")
     end_of_input(spark, control)
-    query = _enrichment_stream(spark, data_dir, control, files_per_trigger).select(*PV.ENRICHED_COLUMNS)
+    query = enrichment_stream(spark, data_dir, control, files_per_trigger).select(*PV.ENRICHED_COLUMNS)
     run = run_batches(query, folder + "/out", folder + "/checkpoint", mode="append", run=run)
     return emitted(spark, run).drop("_epoch")
 
@@ -269,7 +274,7 @@ def message_author_as_of_stream(spark: SparkSession, data_dir: str,
     messages still held.  The result equals the batch as-of join.
     """
     folder = work_folder(spark, "message_author_as_of_stream")
-    control = _control_folder(spark, folder)
+    control = control_folder(spark, folder)
     run = run_batches(_message_author_stream(spark, data_dir, control, files_per_trigger),
                       folder + "/out", folder + "/checkpoint", mode="append")
     end_of_input(spark, control)
@@ -290,10 +295,10 @@ def region_counts_resume(spark: SparkSession, data_dir: str,
     micro-batch and resumed from the checkpoint; the folded counts keep the
     groups above one view."""
     folder = work_folder(spark, "region_counts_resume")
-    control = _control_folder(spark, folder)
+    control = control_folder(spark, folder)
 
     def run(prev=None, first=False):
-        e = _enrichment_stream(spark, data_dir, control, files_per_trigger)
+        e = enrichment_stream(spark, data_dir, control, files_per_trigger)
         q = tumbling_count(e, "timestamp", "30 seconds", ["gender", "regionid"], "numusers")
         with session_conf(spark, _CHAINED_STATE_CHECK, "false"):
             return run_batches(q, folder + "/out", folder + "/checkpoint", mode="update",
@@ -320,11 +325,11 @@ def region_counts_append(spark: SparkSession, data_dir: str,
     state is dropped.  An end-of-input control row closes the last windows.
     """
     folder = work_folder(spark, "region_counts_append")
-    control = _control_folder(spark, folder)
-    enriched = _enrichment_stream(spark, data_dir, control, files_per_trigger)
+    control = control_folder(spark, folder)
+    enriched = enrichment_stream(spark, data_dir, control, files_per_trigger)
     run_file_sink(enriched, "parquet", folder + "/enriched", folder + "/enriched-checkpoint")
     end_of_input(spark, control)
-    enriched = _enrichment_stream(spark, data_dir, control, files_per_trigger)
+    enriched = enrichment_stream(spark, data_dir, control, files_per_trigger)
     run_file_sink(enriched, "parquet", folder + "/enriched", folder + "/enriched-checkpoint")
 
     # Every committed file per trigger: the files of one released batch share
@@ -397,19 +402,63 @@ def warehouse_join_changelog(spark: SparkSession, data_dir: str,
 # ----------------------------------------------------------------- catalog
 
 
+def register_relations(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Names the decoded page-view stream ``pageviews_original`` and the user
+    table ``users_original``."""
+    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger))
+    views.select("viewtime", "userid", "pageid").createOrReplaceTempView("pageviews_original")
+    PV.users_latest(spark, data_dir).select("registertime", "gender", "regionid", "userid") \
+        .createOrReplaceTempView("users_original")
+
+
+def answer(spark: SparkSession, statement: str, mode: str = "append") -> DataFrame:
+    """The result of any SELECT over registered names.
+
+    A statement that reads a stream runs as a stream over all it holds; one that
+    groups a stream needs ``mode="complete"``.
+    """
+    result = spark.sql(statement)
+    if not result.isStreaming:
+        return result
+    folder = work_folder(spark, "answer")
+    run = run_batches(result, folder + "/out", folder + "/checkpoint", mode=mode)
+    return last_result(spark, run) if mode == "complete" else emitted(spark, run).drop("_epoch")
+
+
+PAGE_AUDIENCE = """
+SELECT v.pageid, u.regionid, u.gender, count(*) AS views
+FROM pageviews_original v LEFT JOIN users_original u ON v.userid = u.userid
+GROUP BY v.pageid, u.regionid, u.gender"""
+
+
+def sql_page_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per page and the viewers' current region and gender, asked in SQL by name."""
+    register_relations(spark, data_dir)
+    return answer(spark, PAGE_AUDIENCE, mode="complete")
+
+
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames hold the same rows, by their number and sum of hashes."""
+    sums = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in (left, right)]
+    return sums[0] == sums[1]
+
+
 def named_relations(spark: SparkSession, data_dir: str,
         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Registers the decoded page-view stream and the user table under names
     that SQL can query, and lists what is registered.
 
+    Both are then read by name, and a difference from the decoded input raises.
     A scratch name is registered and dropped to show that a dropped name is
     no longer listed.
     """
-    views = PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger)).select(
-        "viewtime", "userid", "pageid")
-    users = PV.users_latest(spark, data_dir).select("registertime", "gender", "regionid", "userid")
-    views.createOrReplaceTempView("pageviews_original")
-    users.createOrReplaceTempView("users_original")
+    register_relations(spark, data_dir, files_per_trigger)
+    decoded = {"pageviews_original": PV.views_once(spark, data_dir, "viewtime", "userid", "pageid").drop("partition", "offset"),
+               "users_original": PV.users_latest(spark, data_dir).select("registertime", "gender", "regionid", "userid")}
+    for name, rows in decoded.items():
+        if not _same_rows(answer(spark, f"SELECT * FROM {name}"), rows):
+            raise RuntimeError(f"{name} does not answer with its decoded input")
+    users = decoded["users_original"]
     users.createOrReplaceTempView("users_scratch")
     spark.catalog.dropTempView("users_scratch")
     listed = []

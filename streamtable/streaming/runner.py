@@ -13,9 +13,10 @@ Both use ``trigger(availableNow=True)``: the query processes what the sources
 hold (respecting their rate limits, so in several micro-batches) and stops.
 
 A query's state is split into ``state_partitions`` parts, fixed when its
-checkpoint is created (Spark keeps the count across restarts).  The default
-is one part per core of the cluster (``defaultParallelism``), not the batch
-shuffle setting: every part is committed on every micro-batch.
+checkpoint is created (Spark keeps the count across restarts).  The default is
+the setting ``spark.sql.shuffle.partitions``, whatever the cluster's size at the
+start, because a cluster may grow.  On a single machine it is one part per core:
+every part is committed on every micro-batch.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ class BatchRun:
 
 
 def _start(writer, stop_after_first: bool, spark: SparkSession, state_partitions: int | None):
-    n = state_partitions or spark.sparkContext.defaultParallelism
+    sc = spark.sparkContext
+    n = state_partitions or (sc.defaultParallelism if sc.master.startswith("local")
+                             else int(spark.conf.get("spark.sql.shuffle.partitions")))
     with session_conf(spark, "spark.sql.shuffle.partitions", str(n)):
         query = writer.trigger(availableNow=True).start()
     if stop_after_first:
