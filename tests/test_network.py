@@ -43,7 +43,7 @@ def test_mentions_of_oneself_and_repeats_add_no_link(spark, scratch):
 
 def test_visits_end_after_more_than_half_an_hour(spark, scratch):
     half = 1_800_000
-    times = [0, half, 2 * half + 1, 2 * half + 1, 4 * half]
+    times = [0, half, 2 * half + 1, 2 * half + 1, 3 * half + 1]
     write_topic_table(scratch, "pageviews", [record("pageviews", 0, i, t, f"{i},u,p{i}") for i, t in enumerate(times)]
                       + [record("pageviews", 0, 9, 0, "1,,p")])
     got = sorted((r.views, r.entry_page, r.exit_page) for r in pageviews.visit_sessions(spark, scratch).collect())
