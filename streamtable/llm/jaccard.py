@@ -91,18 +91,22 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return text[new], hashes[new]
 
 
-def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest set size and number of blocks of each class.
+def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest set size, number of blocks and most differences of each class.
 
-    Linked sets lie in the same class or in neighbouring ones; the blocks are one
-    more than the elements in which two such sets can differ.
+    Linked sets lie in the same class or in neighbouring ones; the blocks are at
+    least one more than the elements in which two such sets can differ.  Spare
+    blocks make up for those that the smallest sets are likely to leave empty.
     """
     lows = [1]
     while lows[-1] <= largest:
         lows.append(lows[-1] * 100 // percent + 1)
     lows.append(lows[-1] * 100 // percent + 1)
     lows = np.array(lows, np.int64)
-    return lows[:-1], 2 * (lows[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    differ = 2 * (lows[1:] - 1) * (100 - percent) // (100 + percent)
+    smallest = np.concatenate([lows[:1], lows[:-2]])
+    spare = 2 * (differ + 1) * np.exp(-smallest / (differ + 1))
+    return lows[:-1], differ + 1 + np.where(differ > 0, spare, 0).astype(np.int64), differ
 
 
 def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -115,7 +119,7 @@ def block_index(texts: pa.Array, size: int, percent: int) -> list[pa.Array]:
     counts = np.bincount(text, minlength=len(texts))
     whole = np.zeros(len(texts), np.uint64)
     np.add.at(whole, text, mix(shingles ^ BASE))
-    lows, blocks = size_classes(percent, int(counts.max(initial=1)))
+    lows, blocks, differ = size_classes(percent, int(counts.max(initial=1)))
     owner, keys = [], []
     for step in (0, 1):
         kind = np.searchsorted(lows, np.maximum(counts, 1), "right") - 1 + step
@@ -128,8 +132,13 @@ def block_index(texts: pa.Array, size: int, percent: int) -> list[pa.Array]:
         np.add.at(content, at, mix(shingles[some]))
         own = np.repeat(np.arange(len(texts)), parts)
         place = (np.arange(len(own)) - start[own]).astype(np.uint64)
-        owner.append(own)
-        keys.append(mix(content + mix(place * BASE + kind[own].astype(np.uint64))))
+        # A set that fills more blocks than can differ agrees with each similar set in a
+        # filled one.  Only other sets need their empty blocks, which unrelated sets share.
+        filled = np.zeros(len(own), bool)
+        filled[at] = True
+        needed = filled | (np.bincount(own[filled], minlength=len(texts)) <= differ[kind])[own]
+        owner.append(own[needed])
+        keys.append(mix(content + mix(place * BASE + kind[own].astype(np.uint64)))[needed])
     owner, keys = np.concatenate(owner), np.concatenate(keys)
     ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
     return [pa.array(counts, pa.int64()), pa.array(whole.view(np.int64), pa.int64()),

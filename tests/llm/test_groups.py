@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from streamtable.llm import decontaminate, embeddings, jaccard, licenses, repeats, warc
 from streamtable.llm.tables import connected_components
@@ -33,7 +34,8 @@ def test_vectors_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
-def test_near_copies_against_all_pairs(spark):
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (1, 70)])
+def test_near_copies_against_all_pairs(spark, size, percent):
     rng = random.Random(2)
     base = [[rng.choice("abcdefghijklmnop") + str(rng.randrange(50)) for _ in range(n)] for n in (3, 12, 60, 200)]
     texts = [None, "", "One", "one", "two Words", "\ttwo words "]
@@ -45,15 +47,15 @@ def test_near_copies_against_all_pairs(spark):
     sets = []
     for text in texts:
         words = (text or "").lower().split()
-        sets.append({tuple(words[i:i + 3]) for i in range(len(words) - 2)} if len(words) > 2 else {tuple(words)} - {()})
+        sets.append({tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} - {()})
     least = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     least[i] = min(least[i], least[j])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(spark, docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(spark, docs, size=size, percent=percent).collect()}
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
     assert jaccard.similar_documents(spark, docs.limit(0)).count() == 0
 
