@@ -107,6 +107,13 @@ def test_licences_pass_to_files_below(spark):
                    "d.py": (None, None), None: (None, None)}
 
 
+def test_documents_inherit_no_licence(spark, tmp_path):
+    rows = [(1, "web", "en", "Released under the MIT License."), (2, "web", "en", "A text about rain.")]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.license for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {1: "MIT", 2: None}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a/", page), (1, "http://b/ x", page), (2, None, "short"), (4, "u", "short"), (5, "u", None),
