@@ -107,6 +107,17 @@ def test_licences_pass_to_files_below(spark):
                    "d.py": (None, None), None: (None, None)}
 
 
+def test_notices_of_other_licences_are_told_apart(spark):
+    notices = {"Released under the Zlib License.": "Zlib", "Licensed under the Artistic License, Version 2.0.": "Artistic-2.0",
+               "Eclipse Public License, version 2": "EPL-2.0", "Released under the Madeup License.": None,
+               "This work is licensed under the Madeup Public License, version 2.": None,
+               "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0"}
+    files = spark.createDataFrame([(t, t) for t in notices] + [(f"{i}", "the rain falls") for i in range(60)],
+                                  "path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(spark, files, inherit=False).collect()}
+    assert {t: got[t] for t in notices} == notices
+
+
 def test_documents_inherit_no_licence(spark, tmp_path):
     rows = [(1, "web", "en", "Released under the MIT License."), (2, "web", "en", "A text about rain.")]
     spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
