@@ -107,6 +107,53 @@ def test_licences_pass_to_files_below(spark):
                    "d.py": (None, None), None: (None, None)}
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+"""
+BSD_THIRD = """
+3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission.
+"""
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful.
+
+print(1)
+"""
+
+
+def test_whole_licence_files_and_wrapped_headers(spark):
+    files = [("a/LICENSE", MIT_TEXT), ("a/b/c.py", "print(1)"), ("a/own.py", GPL_HEADER),
+             ("f/COPYING", BSD_TEXT), ("f/g.py", None), ("h/COPYING", BSD_TEXT + BSD_THIRD), ("h/i.py", ""),
+             ("d/short.py", "# Released under the MIT License."), ("d/e.py", "print(2)")]
+    got = {r.path: (r.license, r.inherited_from) for r in
+           licenses.scan_licenses(spark, spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"a/LICENSE": ("MIT", None), "a/b/c.py": ("MIT", "a"), "a/own.py": ("GPL-3.0", None),
+                   "f/COPYING": ("BSD-2-Clause", None), "f/g.py": ("BSD-2-Clause", "f"),
+                   "h/COPYING": ("BSD-3-Clause", None), "h/i.py": ("BSD-3-Clause", "h"),
+                   "d/short.py": ("MIT", None), "d/e.py": (None, None)}
+
+
 def test_notices_of_other_licences_are_told_apart(spark):
     notices = {"Released under the Zlib License.": "Zlib", "Licensed under the Artistic License, Version 2.0.": "Artistic-2.0",
                "Eclipse Public License, version 2": "EPL-2.0", "Released under the Madeup License.": None,
