@@ -19,6 +19,7 @@ import re
 from unicodedata import is_normalized
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -52,7 +53,7 @@ class Encoder:
         self.open = Tokenizer.from_str(json.dumps(parts))
         special = [re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
-        self.seen: dict[str, tuple[str, str]] = {}
+        self.seen: dict[str, str] = {}
 
     def folded(self, text: str) -> str:
         """``text`` in lower case where that cannot change its encoding.
@@ -64,8 +65,8 @@ class Encoder:
         composed = low.isascii() or is_normalized("NFC", text) and is_normalized("NFC", low)
         return low if composed and not (self.special and self.special.search(low)) else text
 
-    def encode(self, texts: list[str | None]) -> list[tuple[int, str, str]]:
-        """Per text: number of tokens, ids joined by blanks, decoded text."""
+    def encode(self, texts: list[str | None]) -> list[str]:
+        """Per text: ids joined by blanks."""
         chunks = [[c for c in self.folded(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
                    if c] for t in texts]
         if len(self.seen) > REMEMBERED:
@@ -75,24 +76,20 @@ class Encoder:
         for chunk in (new - ended.keys() | set(ended.values()) | {c[-1] for c in ended}) - self.seen.keys():
             self.seen[chunk] = self.look_up(chunk)
         for chunk, word in ended.items():
-            self.seen[chunk] = tuple(f"{a} {b}" for a, b in zip(self.seen[word], self.seen[chunk[-1]]))
-        out = []
-        for row in chunks:
-            found = [x for x in map(self.seen.__getitem__, row) if x[0]]
-            ids = " ".join([x[0] for x in found])
-            out.append((ids.count(" ") + 1 if ids else 0, ids, " ".join([x[1] for x in found])))
-        return out
-
-    def look_up(self, chunk: str) -> tuple[str, str]:
-        """Ids and tokens of a chunk without white space, each joined by blanks."""
+            self.seen[chunk] = f"{self.seen[word]} {self.seen[chunk[-1]]}"
+        return [" ".join(filter(None, map(self.seen.__getitem__, row))) for row in chunks]
+
+    def decode(self, ids: list[str | None]) -> list[str]:
+        """Text of each row of ids joined by blanks, special tokens included."""
+        return [self.whole.decode(list(map(int, (row or "").split())), skip_special_tokens=False) for row in ids]
+
+    def look_up(self, chunk: str) -> str:
+        """Ids of a chunk without white space, joined by blanks."""
         if len(chunk) > LEAF_CHARS:
-            tokens = self.long_chunk(chunk)
-            return " ".join(str(self.whole.token_to_id(t)) for t in tokens), " ".join(tokens)
+            return " ".join(str(self.whole.token_to_id(t)) for t in self.long_chunk(chunk))
         if chunk.isascii() and chunk.isalpha() and chunk.islower():
-            found = self.closed.model.tokenize(chunk)
-            return " ".join([str(t.id) for t in found]), " ".join([t.value for t in found])
-        e = self.whole.encode(chunk, add_special_tokens=False)
-        return " ".join(map(str, e.ids)), " ".join(e.tokens)
+            return " ".join([str(t.id) for t in self.closed.model.tokenize(chunk)])
+        return " ".join(map(str, self.whole.encode(chunk, add_special_tokens=False).ids))
 
     def long_chunk(self, chunk: str) -> list[str]:
         """Tokens of a chunk without white space: its long words go by tree."""
@@ -141,27 +138,47 @@ def _encoder(definition: str) -> Encoder:
     return _encoders[key]
 
 
+def _shared(df: DataFrame, tokenizer_file: str) -> Broadcast[str]:
+    """The tokenizer file's content, for the workers."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return df.sparkSession.sparkContext.broadcast(f.read())
+
+
 def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", digests: bool = False) -> DataFrame:
-    """``df`` with the token count, ids and decoded text of every row.
+    """``df`` with the token count, ids and text decoded from the ids of every row.
 
     ``ids`` are decimal and joined by one blank; with ``digests`` the SHA-256 of
     both strings stands in their place.  A null text counts as empty and gives
     no tokens.  The vocabulary is read once on the driver and travels with the
     query.  Rows, repeated ones too, are encoded each on its own.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = df.sparkSession.sparkContext.broadcast(f.read())
+    vocabulary = _shared(df, tokenizer_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        rows = _encoder(vocabulary.value).encode(texts.to_pylist())
+        encoder = _encoder(vocabulary.value)
+        ids = encoder.encode(texts.to_pylist())
+        n = [row.count(" ") + 1 if row else 0 for row in ids]
+        both = [ids, encoder.decode(ids)]
         if digests:
-            rows = [(n, *(hashlib.sha256(x.encode()).hexdigest() for x in both)) for n, *both in rows]
-        n, ids, decoded = zip(*rows)
-        return [pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+            both = [[hashlib.sha256(x.encode()).hexdigest() for x in column] for column in both]
+        return [pa.array(n, pa.int64()), *(pa.array(column, pa.string()) for column in both)]
 
     return add_columns(df, text, DIGESTS if digests else ENCODED, compute)
 
 
+def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
+    """``df`` with the text ``decoded`` from the ids of every row.
+
+    ``ids`` are as :func:`encode_texts` gives them; null ones give an empty text.
+    """
+    vocabulary = _shared(df, tokenizer_file)
+
+    def compute(rows: pa.Array) -> list[pa.Array]:
+        return [pa.array(_encoder(vocabulary.value).decode(rows.to_pylist()), pa.string())]
+
+    return add_columns(df, ids, ENCODED[2:], compute)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, models, normalizers, pre_tokenizers, trainers
 
 from streamtable.llm import bpe, credentials, langid, toxicity
 
@@ -31,6 +31,20 @@ def test_encoding_equals_the_library(spark):
         assert row.decoded == whole.decode(want.ids, skip_special_tokens=False)
 
 
+def test_ids_decode_by_the_rules_of_the_tokenizer(spark, tmp_path):
+    words = Tokenizer(models.BPE(end_of_word_suffix="</w>"))
+    words.normalizer, words.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+    words.decoder = decoders.BPEDecoder(suffix="</w>")
+    text = "the rain falls on the plain"
+    words.train_from_iterator([text], trainers.BpeTrainer(vocab_size=40, end_of_word_suffix="</w>", show_progress=False))
+    words.save(path := f"{tmp_path}/words.json")
+    encoded = bpe.encode_texts(frame(spark, [text, "", None]), path)
+    assert [r.decoded for r in encoded.orderBy("doc_id").collect()] == [text, "", ""]
+    ids = " ".join(map(str, words.encode("plain rain").ids))
+    rows = spark.createDataFrame([(1, ids), (2, None)], "doc_id long, ids string")
+    assert {r.doc_id: r.decoded for r in bpe.decode_ids(rows, path).collect()} == {1: "plain rain", 2: ""}
+
+
 def test_known_secrets_and_random_strings(spark):
     # All credentials here are made up for the test.
     texts = [*ODD, "token:short then secret = 'abcdef12'", "AKIA" + "Q7" * 10, "x " + "0f" * 13 + " y",
