@@ -1,14 +1,14 @@
 """Removes every byte string of a given length that has occurred before.
 
-All suffixes of all texts are ordered by their first ``size`` bytes only, most
-significant digit first; what is then still equal is a repeated string.
+The strings of ``size`` bytes at all positions are grouped by hashes in three
+passes; what is then still together is a repeated string.
 
-* The first digit is the content around an anchor: of every ``size`` bytes, a
+* The first pass hashes the content of an anchor: of every ``size`` bytes, a
   position chosen by content alone, so equal strings have equal anchors.
-  Suffixes whose anchor occurs once are done after that pass.
-* The second digit is all that strings with this anchor can hold.  Where it is
-  equal, all those strings are equal, and one row stands for all their suffixes.
-* The third digit is the whole string.  Only suffixes near the ends of repeated
+  Strings whose anchor occurs once are done after that pass.
+* The second hashes all that strings with this anchor can hold.  Where it is
+  equal, all those strings are equal, and one row stands for all of them.
+* The third hashes the whole string.  Only strings near the ends of repeated
   passages get that far.
 
 A group's first member is the occurrence that stays.
