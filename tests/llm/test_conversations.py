@@ -1,5 +1,6 @@
-"""Conversation repair against plain models.  All turns are made up for these tests."""
+"""Conversation repair and prefix tries against plain models.  All turns are made up for these tests."""
 
+import hashlib
 import heapq
 import random
 import re
@@ -7,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from streamtable.llm import repair, turns
+from streamtable.llm import repair, tries
 from streamtable.llm.turns import joined_sha256, numbered
 
 BLANK = " \t\n\v\f\r"
@@ -101,7 +102,46 @@ def test_numbers_and_digests_over_several_slices(spark):
     got = numbered(spark, spark.createDataFrame(rows, "conv_id long, turn long, size long").repartition(5), ["turn"], "size")
     for r in got.collect():
         assert (r.place, r.upto) == (r.turn + 1, sum(i % 7 for i in range(r.turn + 1)))
-    import hashlib
     words = spark.createDataFrame([(1, 2, "b"), (1, 1, "é"), (None, 1, None)], "k long, o long, w string")
     assert {r.k: r.sha256 for r in joined_sha256(words, "k", ["o"], "w", ",").collect()} == {
         1: hashlib.sha256("é,b".encode()).hexdigest(), None: hashlib.sha256(b"").hexdigest()}
+
+
+def trie_of(talks):
+    """Nodes by brute force: every prefix of every conversation."""
+    members = defaultdict(list)
+    for conv, talk in talks.items():
+        for depth in range(len(talk) + 1):
+            members[tuple(talk[:depth])].append(conv)
+    nodes = {}
+    for prefix, convs in members.items():
+        below = [p for p in members if p[:len(prefix)] == prefix]
+        childless = [p for p in below if not any(len(q) == len(p) + 1 and q[:len(p)] == p for q in below)]
+        ends = ",".join(str(c) for c in sorted(c for c in convs if len(talks[c]) == len(prefix)))
+        nodes[min(convs), len(prefix)] = (
+            min(members[prefix[:-1]]) if prefix else None, len(convs), sum(len(p) == len(prefix) + 1 for p in below),
+            len(childless), sum((len(members[p]) - 1) * len(p[-1][1]) for p in below if p), hashlib.sha256(ends.encode()).hexdigest())
+    return nodes
+
+
+@pytest.mark.parametrize("limit", [20_000, 30, 0])
+def test_tries_hold_every_prefix(spark, monkeypatch, limit):
+    monkeypatch.setattr(tries, "CONTAINER_TURNS", limit)
+    rng = random.Random(3)
+    talks = {}
+    for conv in range(150):
+        base = talks[rng.randrange(conv)] if conv and rng.random() < 0.8 else []
+        talks[conv] = base[:rng.randrange(len(base) + 1)] + [(rng.choice("ua"), rng.choice(["", "é", "no", "yes!"])) for _ in range(rng.randrange(4))]
+    rows = [(c, i, role or None, text or None) for c, talk in talks.items() for i, (role, text) in enumerate(talk)]
+    rows.append((None, 1, "u", "of no conversation"))
+    schema = "conv_id long, turn long, role string, text string"
+    got = tries.prefix_trie(spark, spark.createDataFrame(rows, schema), spark.range(150).withColumnRenamed("id", "conv_id")).collect()
+    assert {(r.conv_id, r.depth): tuple(r)[2:] for r in got} == trie_of(talks)
+    assert len(got) == len(trie_of(talks))
+
+
+def test_tries_of_nothing_and_of_silence(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert tries.prefix_trie(spark, none).count() == 0
+    (root,) = tries.prefix_trie(spark, none, spark.createDataFrame([(4,), (3,)], "conv_id long")).collect()
+    assert tuple(root)[:7] == (3, 0, None, 2, 0, 1, 0) and root.ends_sha256 == hashlib.sha256(b"3,4").hexdigest()
