@@ -16,6 +16,7 @@ import hashlib
 import json
 import os
 import re
+from functools import cached_property
 from unicodedata import is_normalized
 
 import pyarrow as pa
@@ -46,15 +47,26 @@ class Encoder:
         self.whole.no_padding()
         parts = json.loads(definition)
         self.suffix = parts["model"].get("end_of_word_suffix") or ""
+        if not self.suffix or self.ids("Ab \t C") != self.ids("ab c"):
+            raise ValueError("needs a vocabulary that marks word ends and ignores case and white space")
         parts |= {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None,
                   "padding": None}
-        self.closed = Tokenizer.from_str(json.dumps(parts))
-        parts["model"]["end_of_word_suffix"] = None
-        self.open = Tokenizer.from_str(json.dumps(parts))
+        self.model_only = json.dumps(parts)
+        self.closed = Tokenizer.from_str(self.model_only)
         special = [re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
         self.seen: dict[str, str] = {}
 
+    @cached_property
+    def open(self) -> Tokenizer:
+        """Encodes text that ends inside a word, which only very long words need."""
+        parts = json.loads(self.model_only)
+        parts["model"]["end_of_word_suffix"] = None
+        return Tokenizer.from_str(json.dumps(parts))
+
+    def ids(self, text: str) -> list[int]:
+        return self.whole.encode(text, add_special_tokens=False).ids
+
     def folded(self, text: str) -> str:
         """``text`` in lower case where that cannot change its encoding.
 
@@ -89,7 +101,7 @@ class Encoder:
             return " ".join(str(self.whole.token_to_id(t)) for t in self.long_chunk(chunk))
         if chunk.isascii() and chunk.isalpha() and chunk.islower():
             return " ".join([str(t.id) for t in self.closed.model.tokenize(chunk)])
-        return " ".join(map(str, self.whole.encode(chunk, add_special_tokens=False).ids))
+        return " ".join(map(str, self.ids(chunk)))
 
     def long_chunk(self, chunk: str) -> list[str]:
         """Tokens of a chunk without white space: its long words go by tree."""
@@ -144,9 +156,10 @@ def _shared(df: DataFrame, tokenizer_file: str) -> Broadcast[str]:
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", digests: bool = False) -> DataFrame:
+def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", digests: bool = False, decode: bool = True) -> DataFrame:
     """``df`` with the token count, ids and text decoded from the ids of every row.
 
+    Without ``decode`` the decoded text is left out.
     ``ids`` are decimal and joined by one blank; with ``digests`` the SHA-256 of
     both strings stands in their place.  A null text counts as empty and gives
     no tokens.  The vocabulary is read once on the driver and travels with the
@@ -158,12 +171,12 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", digests
         encoder = _encoder(vocabulary.value)
         ids = encoder.encode(texts.to_pylist())
         n = [row.count(" ") + 1 if row else 0 for row in ids]
-        both = [ids, encoder.decode(ids)]
+        both = [ids, encoder.decode(ids)] if decode else [ids]
         if digests:
             both = [[hashlib.sha256(x.encode()).hexdigest() for x in column] for column in both]
         return [pa.array(n, pa.int64()), *(pa.array(column, pa.string()) for column in both)]
 
-    return add_columns(df, text, DIGESTS if digests else ENCODED, compute)
+    return add_columns(df, text, (DIGESTS if digests else ENCODED)[:3 if decode else 2], compute)
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:

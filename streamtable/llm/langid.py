@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,12 +163,12 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     counts = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
     langs = sorted(sizes)
     found: dict[str, np.ndarray] = {}
-    for i, name in enumerate(langs):
-        top = counts.where(F.col("lang") == name).orderBy(F.desc("n"), "word").limit(words_per_lang)
-        for r in top.collect():
-            found.setdefault(r.word, np.zeros(len(langs), np.float32))[i] = r.n
+    commonest = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    for r in counts.withColumn("rank", commonest).where(F.col("rank") <= words_per_lang).collect():
+        found.setdefault(r.word, np.zeros(len(langs), np.float32))[langs.index(r.lang)] = r.n
     if not found:
         return None
+    found = dict(sorted(found.items()))
     times = np.stack(list(found.values()))
     # Each language counts alike, however many documents it has.
     even = times / np.maximum(times.sum(0), 1)
@@ -192,7 +192,7 @@ def label_texts(model: ByteLabeller, texts: list[str | None]) -> list[tuple[str,
     _known[key] = index, sums
     out = []
     for row in words:
-        if not row:
+        if not any(c.isalpha() for word in row for c in word):
             out.append((UNDETERMINED, 0.0))
             continue
         *total, size = sums[np.fromiter(map(index.__getitem__, row), np.int64, len(row))].sum(0, dtype=np.float64)

@@ -267,6 +267,19 @@ def score_words(spark: SparkSession, counts: DataFrame, lattice: Lattice, corpus
     return counts.mapInArrow(score, SCORED)
 
 
+def frequent_words(scored: DataFrame) -> DataFrame:
+    """The most frequent words, at most :data:`SHARED_WORDS`, by whole levels of frequency."""
+    short = scored.where((F.col("n") > 0) & (F.length("word") <= SHARED_BYTES)).withColumn("level", F.floor(8 * F.log2("n")))
+    taken, lowest = 0, 1 << 31
+    # Eight levels for every doubling of a count: a few hundred rows at most.
+    for row in sorted(short.groupBy("level").agg(F.count("*").alias("words")).collect(), reverse=True):
+        taken += row.words
+        if taken > SHARED_WORDS:
+            break
+        lowest = row.level
+    return short.where(F.col("level") >= lowest)
+
+
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 PARTS = T.StructType([
     T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
@@ -299,8 +312,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, vocabulary_file: str, lear
     scored = stored(spark, score_words(spark, counts, lattice, corpus), "word_scores")
 
     # Frequent words are looked up where the texts are; only the others are joined.
-    frequent = scored.where(F.length("word") <= SHARED_BYTES).orderBy(F.desc("n"), "word").limit(SHARED_WORDS)
-    shared = spark.sparkContext.broadcast({bytes(r.word): (r.known, r.base, r.score) for r in frequent.collect()})
+    shared = spark.sparkContext.broadcast({bytes(r.word): (r.known, r.base, r.score) for r in frequent_words(scored).collect()})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
