@@ -29,37 +29,22 @@ def test_latest_by_key_matches_model(spark, versions):
 
 
 @SETTINGS
-@given(st.lists(VERSION, max_size=15), st.lists(st.tuples(KEYS, st.integers(0, 25)), max_size=15))
-def test_as_of_join_matches_model(spark, versions, events):
+@given(st.lists(VERSION, max_size=25), st.lists(st.tuples(KEYS, st.integers(0, 25) | st.none()), max_size=15),
+       st.sampled_from([1, 6, 1_000_000]))
+def test_as_of_join_matches_model(spark, versions, events, hot_rows):
     vrows = [(k, t, i, v) for i, (k, t, v, _) in enumerate(versions)]
     erows = [(i, k, t) for i, (k, t) in enumerate(events)]
     vdf = spark.createDataFrame(vrows, "vk string, vt int, voff int, v int")
     edf = spark.createDataFrame(erows, "eid int, ek string, et int")
-    out = as_of_join(edf, vdf, "ek", "vk", "et", "vt", ["voff"], how="left")
+    out = as_of_join(edf, vdf, "ek", "vk", "et", "vt", ["voff"], how="left", hot_rows=hot_rows)
     got = {(r.eid, r.v) for r in out.select("eid", F.col("v")).collect()}
     want = set()
     for eid, k, t in erows:
-        cands = [(vt, off, v) for vk, vt, off, v in vrows if k is not None and vk == k and vt <= t]
+        cands = [(vt, off, v) for vk, vt, off, v in vrows if None not in (k, t) and vk == k and vt <= t]
         want.add((eid, max(cands)[2] if cands else None))
     assert got == want
 
 
-@SETTINGS
-@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30)), min_size=1, max_size=40),
-       st.integers(1, 7))
-def test_version_ranges_are_the_same_for_any_slicing(spark, versions, slices):
-    from streamtable.operators.joins import version_intervals
-    rows = [(k, t, i) for i, (k, t) in enumerate(versions)]
-    df = spark.createDataFrame(rows, "k string, t int, off int")
-    got = {(r.off, r._valid_to) for r in version_intervals(df, "k", "t", ["off"], slices=slices).collect()}
-    want = set()
-    for k in {"a", "b"}:
-        mine = sorted((t, off) for kk, t, off in rows if kk == k)
-        for i, (t, off) in enumerate(mine):
-            want.add((off, mine[i + 1][0] if i + 1 < len(mine) else None))
-    assert got == want
-
-
 @SETTINGS
 @given(st.lists(st.tuples(KEYS, st.integers(0, 9)), max_size=20),
        st.lists(st.tuples(KEYS, st.integers(0, 9)), max_size=10), st.integers(2, 5))
@@ -75,3 +60,12 @@ def test_salting_does_not_change_a_join(spark, left, right, salts):
     assert pairs(salts) == pairs(1) == sorted(
         (i, ri) for i, (k, _) in enumerate(left) for ri, (rk, _) in enumerate(right)
         if k is not None and k == rk)
+
+
+def test_as_of_join_of_one_key_with_many_versions(spark):
+    events = spark.range(50_000).select("id", F.lit("k").alias("ek"), F.col("id").alias("et"))
+    for versions in (1_000, 40_000):
+        known = spark.range(versions).select(F.lit("k").alias("vk"), (F.col("id") * (50_000 // versions)).alias("vt"), F.col("id").alias("v"))
+        joined = as_of_join(events, known, "ek", "vk", "et", "vt", ["v"], how="inner", hot_rows=10_000)
+        step = 50_000 // versions
+        assert joined.where(F.col("v") == F.least(F.floor(F.col("et") / step), F.lit(versions - 1))).count() == 50_000
