@@ -1,13 +1,14 @@
 """JSON payloads read through Spark's variant type.
 
-A payload is parsed once (``try_parse_json``) and every field is then read
-from the parsed value, so a record costs one parse however many fields a job
-needs.  Invalid or truncated JSON parses to NULL, which is how records that do
-not fit are recognised.
-
-Field text follows one rule everywhere: strings as they are, numbers by their
-digits (integers never pass through a double), objects and arrays as compact
-JSON, missing or JSON null as NULL.
+A payload is parsed once and every field is then read from the parsed value, so
+a record costs one parse however many fields a job needs.  Text that is not
+exactly one JSON value parses to NULL, which is how records that do not fit are
+recognised.  Where an object repeats a name, the last value counts.
+
+Field text follows one rule everywhere: strings as they are, numbers by the
+digits they were written with, objects and arrays as compact JSON, missing or
+JSON null as NULL.  A variant stores numbers by their value, so in payloads with
+fractions, exponents or very long numbers these travel as strings behind a mark.
 """
 
 from __future__ import annotations
@@ -16,11 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
+#: Stands before the digits of a number that travels as a string.
+MARK, ESCAPED_MARK = "\x01", r"\u0001"
+#: Follows the payload in what is parsed, and is missing there if the payload ended early.
+END = "end of payload 5b1c6f0e"
+#: Numbers whose value alone does not tell how they were written.
+_LONG_NUMBER = r"[0-9][.eE][0-9+-]|[0-9]{19}"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: The next number outside all strings, after what lies before it.
+_NUMBER = (rf'(?s)\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)'
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[ \t\r\n,}\]]|\z)")
+_LAST_NAME_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse(text: Column) -> Column:
-    """Parsed variant, or NULL when ``text`` is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parsed variant, or NULL when ``text`` is not one valid JSON value."""
+    marked = F.when(text.rlike(_LONG_NUMBER), F.regexp_replace(text, _NUMBER, rf'$1"\\{ESCAPED_MARK}$2"')).otherwise(text)
+    whole = F.array(F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{END}"]'))))
+    return F.transform(whole, lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END, F.variant_get(v, "$[0]", "variant")))[0]
 
 
 def with_parsed(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
@@ -29,10 +44,18 @@ def with_parsed(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
     The parse sits in a one-element ``explode``, which Catalyst does not
     inline into later filters and projections; otherwise every field check
     would parse the payload again (measured at over three times the cost).
+    The session is told to accept repeated names.
     """
+    df.sparkSession.conf.set(_LAST_NAME_COUNTS, "true")
     return df.select("*", F.explode(F.array(parse(text))).alias(name))
 
 
+def _unmarked(text: Column) -> Column:
+    """Numbers as they were written, alone or within compact JSON."""
+    return F.when(text.contains(f'"{ESCAPED_MARK}'), F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")) \
+        .otherwise(F.ltrim(text, F.lit(MARK)))
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed and its top level is a JSON object."""
     return parsed.isNotNull() & text.rlike(_OBJECT_START)
@@ -44,14 +67,17 @@ def _path(path: str) -> str:
 
 def field_text(parsed: Column, path: str) -> Column:
     """Text at a dotted path (see the module rule); NULL if absent."""
-    return F.variant_get(parsed, _path(path), "string")
+    return _unmarked(F.variant_get(parsed, _path(path), "string"))
 
 
 def field_type(parsed: Column, path: str) -> Column:
     """Variant type name at a dotted path: ``BIGINT``, ``STRING``,
     ``DOUBLE``, ``DECIMAL(p,s)``, ``BOOLEAN``, ``OBJECT<...>``,
     ``ARRAY<...>``, ``VOID`` for JSON null, NULL when absent."""
-    return F.schema_of_variant(F.variant_get(parsed, _path(path), "variant"))
+    kind = F.schema_of_variant(F.variant_get(parsed, _path(path), "variant"))
+    raw = F.when(kind == "STRING", F.variant_get(parsed, _path(path), "string"))
+    number = F.when(F.ltrim(raw, F.lit(MARK)).try_cast("bigint").isNotNull() & ~raw.rlike("[.eE]"), "BIGINT").otherwise("DOUBLE")
+    return F.when(raw.startswith(MARK), number).otherwise(kind)
 
 
 def absent_or_null(t: Column) -> Column:
@@ -81,7 +107,7 @@ def kind_fits(parsed: Column, path: str, kind: str) -> Column:
     if kind == "integer":
         ok = is_integer(t)
     elif kind == "int32":
-        v = F.try_variant_get(parsed, _path(path), "bigint")
+        v = typed_field(parsed, path, "integer")
         ok = is_integer(t) & v.between(-(2 ** 31), 2 ** 31 - 1)
     elif kind == "number":
         ok = is_number(t)
@@ -94,7 +120,7 @@ def kind_fits(parsed: Column, path: str, kind: str) -> Column:
 
 def typed_field(parsed: Column, path: str, kind: str) -> Column:
     """The field cast to its kind's Spark type; call after :func:`kind_fits`."""
-    return F.try_variant_get(parsed, _path(path), KIND_TYPES[kind])
+    return field_text(parsed, path).try_cast(KIND_TYPES[kind])
 
 
 def json_object(*cols: Column | str) -> Column:
@@ -104,4 +130,4 @@ def json_object(*cols: Column | str) -> Column:
 
 def json_subtree(parsed: Column, path: str) -> Column:
     """The value at a path as compact JSON text."""
-    return F.to_json(F.variant_get(parsed, _path(path), "variant"))
+    return _unmarked(F.to_json(F.variant_get(parsed, _path(path), "variant")))

@@ -24,7 +24,8 @@ from streamtable.plans import pageviews as PV
 from streamtable.plans import tweets as TW
 from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
-from streamtable.sources.topics import distinct_records, read_topic_stream, stream_path, with_text
+from streamtable.sources.offsets import read_offsets_stream
+from streamtable.sources.topics import distinct_records, read_topic, read_topic_stream, stream_path, with_text
 from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
 from streamtable.streaming.runner import emitted, last_result, run_batches, run_file_sink
 from streamtable.streaming.table_join import table_join_stream
@@ -32,7 +33,9 @@ from streamtable.streaming.table_join import table_join_stream
 PROFILE_COLUMNS = ["registertime", "gender", "regionid", "timestamp"]
 #: Files each topic source takes per micro-batch.
 FILES_PER_TRIGGER = 100
-# Streams with a lateness bound take no such limit unless the caller sets one: a
+#: Offsets a stored topic gives per micro-batch where it is read by offset.
+OFFSETS_PER_TRIGGER = 1_000_000
+# Other streams with a lateness bound take no such limit unless the caller sets one: a
 # watermark moves between micro-batches, and files of a stored topic need not be
 # in time order, so records of files read later would be dropped as late.
 
@@ -146,6 +149,37 @@ def users_table_upsert(spark: SparkSession, data_dir: str,
                                                   F.col("timestamp").alias("updated_at"))
 
 
+def users_table_handover(spark: SparkSession, data_dir: str, since: str = "2026-11-02 12:00:00",
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
+    """The user table, loaded in one go up to a time and kept by a stream from there on.
+
+    Per partition, the first offset whose record time reaches ``since`` (UTC) is
+    handed over: what lies before it is loaded and stored as the table, and the
+    stream starts exactly there.  It stops after its first micro-batch and resumes
+    from its checkpoint.  ``live`` tells users whose latest record was streamed.
+    """
+    path = table_path(data_dir, "user_profiles")
+    records = read_topic(spark, path)
+    reached = F.min(F.when(F.col("timestamp") >= F.lit(since).cast("timestamp"), F.col("offset")))
+    folder = work_folder(spark, "users_handover")
+    records.groupBy("partition").agg(F.coalesce(reached, F.max("offset") + 1).alias("start")).write.parquet(folder + "/handover")
+    handover = spark.read.parquet(folder + "/handover")
+    columns = [*PROFILE_COLUMNS, "offset", "deleted"]
+    before = with_text(records.join(F.broadcast(handover), "partition").where("offset < start").select(records.columns))
+    latest_by_key(PV.profile_versions(before), ["userid"], ["offset"], columns).write.parquet(folder + "/loaded")
+
+    def changes() -> DataFrame:
+        return PV.profile_versions(with_text(read_offsets_stream(spark, path, handover, offsets_per_trigger))) \
+            .select("userid", *columns)
+
+    run = run_batches(changes(), folder + "/out", folder + "/checkpoint", stop_after_first=True)
+    run = run_batches(changes(), folder + "/out", folder + "/checkpoint", run=run, until_idle=True)
+    both = spark.read.parquet(folder + "/loaded").withColumn("live", F.lit(False)).unionByName(
+        emitted(spark, run).drop("_epoch").withColumn("live", F.lit(True)))
+    table = latest_by_key(both, ["userid"], ["offset"], [*PROFILE_COLUMNS, "live"], deleted="deleted")
+    return table.select("userid", "registertime", "gender", "regionid", F.col("timestamp").alias("updated_at"), "live")
+
+
 def tweet_users_changelog_stream(spark: SparkSession, data_dir: str,
         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The tweet archive's embedded user table kept by a stream (update mode).
@@ -364,20 +398,22 @@ def order_shipment_join_stream(spark: SparkSession, data_dir: str,
 
 
 def order_shipment_join_bounded(spark: SparkSession, data_dir: str,
-        files_per_trigger: int | None = None, lateness: str = "3 hours") -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER, lateness: str = "3 hours") -> DataFrame:
     """The order-shipment interval join with watermarks on both streams.
 
     With both record times watermarked, Spark drops an order or shipment from
     the join state once no record within the hour can still arrive, so state
     holds only the last hour plus ``lateness`` of each side.  Records later
-    than ``lateness`` are dropped.
+    than ``lateness`` are dropped.  Both topics are read by offset, so the times
+    of a micro-batch lie close together however the records lie in files.
     """
-    o = O.orders(topic_stream(spark, data_dir, "new_orders", files_per_trigger)).withWatermark(
-        "timestamp", lateness)
-    s = O.shipments(topic_stream(spark, data_dir, "shipments", files_per_trigger)).withWatermark(
-        "timestamp", lateness)
+    def timed(name: str) -> DataFrame:
+        return with_text(read_offsets_stream(spark, table_path(data_dir, name), limit=offsets_per_trigger))
+
+    o = O.orders(timed("new_orders")).withWatermark("timestamp", lateness)
+    s = O.shipments(timed("shipments")).withWatermark("timestamp", lateness)
     folder = work_folder(spark, "order_shipment_join_bounded")
-    run_file_sink(O.pair_orders_shipments(o, s), "parquet", folder + "/out", folder + "/checkpoint")
+    run_file_sink(O.pair_orders_shipments(o, s), "parquet", folder + "/out", folder + "/checkpoint", until_idle=True)
     return spark.read.parquet(folder + "/out")
 
 

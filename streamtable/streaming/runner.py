@@ -43,41 +43,50 @@ class BatchRun:
     epochs: list[int] = field(default_factory=list)
 
 
-def _start(writer, stop_after_first: bool, spark: SparkSession, state_partitions: int | None):
+def _start(writer, stop_after_first: bool, spark: SparkSession, state_partitions: int | None,
+           until_idle: bool = False):
     sc = spark.sparkContext
     n = state_partitions or (sc.defaultParallelism if sc.master.startswith("local")
                              else int(spark.conf.get("spark.sql.shuffle.partitions")))
     with session_conf(spark, "spark.sql.shuffle.partitions", str(n)):
-        query = writer.trigger(availableNow=True).start()
+        query = (writer if until_idle else writer.trigger(availableNow=True)).start()
     if stop_after_first:
         # Progress is reported only after a micro-batch has been committed.
         while query.isActive and not query.recentProgress:
             time.sleep(0.05)
         query.stop()
+    elif until_idle:
+        query.processAllAvailable()
+        query.stop()
     query.awaitTermination()
     return query
 
 
 def run_file_sink(df: DataFrame, fmt: str, output: str, checkpoint: str,
-                  stop_after_first: bool = False, state_partitions: int | None = None) -> None:
+                  stop_after_first: bool = False, state_partitions: int | None = None,
+                  until_idle: bool = False) -> None:
     """Appends the stream to files in ``output`` until the input is drained.
 
+    ``until_idle`` is for sources that cut their input into micro-batches only as
+    they go, such as stored topics read by offset.
+
     ``stop_after_first`` stops the query once its first micro-batch has been
     committed; running again with the same checkpoint resumes after it.
     """
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    _start(writer, stop_after_first, df.sparkSession, state_partitions)
+    _start(writer, stop_after_first, df.sparkSession, state_partitions, until_idle)
 
 
 def run_batches(df: DataFrame, output: str, checkpoint: str, mode: str = "append",
                 stop_after_first: bool = False, run: BatchRun | None = None,
-                state_partitions: int | None = None) -> BatchRun:
+                state_partitions: int | None = None, until_idle: bool = False) -> BatchRun:
     """Writes each micro-batch of the query to ``output/epoch-N``.
 
     ``mode`` is the output mode (``append``, ``update`` or ``complete``).
     Each written row carries its batch id in ``_epoch``.  Pass the ``run`` of
-    an earlier call to resume it from its checkpoint.
+    an earlier call to resume it from its checkpoint.  ``until_idle`` is as in
+    :func:`run_file_sink`.
     """
     run = run or BatchRun(output, checkpoint, df.schema)
 
@@ -88,7 +97,7 @@ def run_batches(df: DataFrame, output: str, checkpoint: str, mode: str = "append
 
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write))
-    _start(writer, stop_after_first, df.sparkSession, state_partitions)
+    _start(writer, stop_after_first, df.sparkSession, state_partitions, until_idle)
     return run
 
 

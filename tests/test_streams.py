@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import spark_rows
 from streamtable.plans.common import topic_text
@@ -150,7 +151,7 @@ def test_bounded_region_counts_equal_batch(spark, segmented):
 
 
 def test_bounded_interval_join_equals_batch(spark, segmented):
-    same(streams.order_shipment_join_bounded(spark, segmented, files_per_trigger=1),
+    same(streams.order_shipment_join_bounded(spark, segmented, offsets_per_trigger=60),
          orders.order_shipment_join(spark, segmented))
 
 
@@ -215,7 +216,42 @@ def test_many_files_out_of_time_order_lose_no_rows(spark, sf0001, scratch):
         for i in range(0, len(df), step):
             pq.write_table(pa.Table.from_pandas(df[i:i + step], schema=schema, preserve_index=False),
                            f"{scratch}/{name}.parquet/part-{i:06d}.parquet")
-    same(streams.order_shipment_join_bounded(spark, scratch), orders.order_shipment_join(spark, scratch))
+    for limit in (100, 1_000_000):
+        same(streams.order_shipment_join_bounded(spark, scratch, limit), orders.order_shipment_join(spark, scratch))
+
+
+def test_stored_topics_are_read_by_offset(spark, scratch):
+    from helpers import record, write_topic_table
+    from streamtable.sources.offsets import read_offsets_stream
+    from streamtable.streaming.runner import emitted, run_batches
+    # Copies lie in other files than the first of their kind, and offset 13 is missing.
+    records = [record("t", p, i, i, f"{p}-{i}") for i in range(30) for p in (0, 1) if i != 13]
+    path = write_topic_table(scratch, "t", records[::-1] + records[::5], segments=4)
+    start = spark.createDataFrame([(1, 20)], "partition int, start long")
+
+    def query():
+        return read_offsets_stream(spark, path, start, limit=10).select("partition", "offset", F.col("value").cast("string"))
+
+    run = run_batches(query(), scratch + "/out", scratch + "/ck", stop_after_first=True)
+    assert 0 < emitted(spark, run).count() <= 12
+    # Records that come while the query is down are read by the next run.
+    more = pa.Table.from_pylist([record("t", 1, 30, 30, "1-30")], schema=pq.read_schema(f"{path}/part-00000.parquet"))
+    pq.write_table(more, f"{path}/part-00009.parquet")
+    run = run_batches(query(), scratch + "/out", scratch + "/ck", run=run, until_idle=True)
+    rows = emitted(spark, run).collect()
+    assert sorted((r.partition, r.offset) for r in rows) == \
+        [(0, i) for i in range(30) if i != 13] + [(1, i) for i in range(20, 31)]
+    assert all(r.value == f"{r.partition}-{r.offset}" for r in rows)
+    by_batch = sorted((r._epoch, r.partition, r.offset) for r in rows)
+    assert [o for _, p, o in by_batch if p == 0] == sorted(o for _, p, o in by_batch if p == 0)
+    assert len({e for e, *_ in by_batch}) >= 4
+
+
+@pytest.mark.parametrize("limit", [40, 1_000_000])
+def test_user_table_handed_from_a_load_to_a_stream(spark, segmented, limit):
+    table = streams.users_table_handover(spark, segmented, offsets_per_trigger=limit)
+    same(table.drop("live"), pageviews.users_latest(spark, segmented))
+    assert {r.live for r in table.collect()} == {True, False}
 
 
 def test_late_copy_of_a_profile_does_not_bring_a_deleted_user_back(spark, scratch):

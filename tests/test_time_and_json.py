@@ -47,3 +47,23 @@ def test_kinds(spark):
                     J.kind_fits(p, "c", "string"), J.kind_fits(p, "d", "integer"),
                     J.kind_fits(p, "missing", "string")).collect()
     assert [tuple(r) for r in got] == [(True, True, True, True, True), (False, False, False, True, True)]
+
+
+def test_numbers_keep_the_digits_they_were_written_with(spark):
+    long = "1234567890" * 4 + "1234"
+    rows = [f'{{"n": {n}, "in": {{"a": [{n}, "x 1.5, 2"]}}, "s": "say \\"1.50\\", 7"}}' for n in ("1.50", "1e5", long, "-0.0", "12", "-3E-7")]
+    df = J.with_parsed(spark.createDataFrame([(r,) for r in rows], "v string"), F.col("v"))
+    p = F.col("_json")
+    got = df.select(J.field_text(p, "n"), J.field_text(p, "in"), J.json_subtree(p, "in.a"), J.field_text(p, "s"), J.typed_field(p, "n", "number")).collect()
+    for r, n in zip(got, ("1.50", "1e5", long, "-0.0", "12", "-3E-7")):
+        assert tuple(r) == (n, f'{{"a":[{n},"x 1.5, 2"]}}', f'[{n},"x 1.5, 2"]', 'say "1.50", 7', float(n))
+
+
+def test_only_one_whole_value_is_json(spark):
+    rows = {'{"id": "3"} junk': None, '{"id": "1"}{"id": "2"}': None, '{"id": "1"},{"id": "2"}': None, '{"id": "1"}],[{}': None,
+            '{"id":"1","id":"2"}': "2", ' {"id": "4"} \n': "4", '{"id": 01}': None, '{"id": 1.}': None, '{"id": 1.5x}': None, "": None,
+            '{"t": 1.5, "id": "' + "long \\n text " * 20_000 + '"}': "long \n text " * 20_000}
+    df = J.with_parsed(spark.createDataFrame([(r,) for r in rows], "v string"), F.col("v"))
+    p = F.col("_json")
+    got = df.select("v", J.is_object(F.col("v"), p), J.field_text(p, "id")).collect()
+    assert {r[0]: r[2] for r in got} == rows and all(r[1] == (rows[r[0]] is not None) for r in got)
