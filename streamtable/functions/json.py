@@ -97,6 +97,18 @@ def is_string(t: Column) -> Column:
     return t == F.lit("STRING")
 
 
+def text_or_missing(parsed: Column, path: str) -> Column:
+    """The string at a path; NULL for a value of any other type."""
+    return F.when(is_string(field_type(parsed, path)), field_text(parsed, path))
+
+
+def text_list(parsed: Column, path: str) -> Column:
+    """The array of strings at a path; NULL for a value of any other type."""
+    kind = F.schema_of_variant(F.variant_get(parsed, _path(path), "variant"))
+    values = F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(parsed, _path(path), "array<string>"))
+    return F.when(~F.exists(values, lambda v: F.coalesce(v.startswith(MARK), F.lit(False))), values)
+
+
 #: Field kinds a declared JSON schema may use, with the Spark type each reads as.
 KIND_TYPES = {"integer": "bigint", "int32": "int", "number": "double", "string": "string"}
 

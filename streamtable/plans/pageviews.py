@@ -9,13 +9,16 @@ tumbling-window counts from the enriched stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtable.config import work_folder
 from streamtable.functions import json as J
 from streamtable.functions.time import epoch_ms
 from streamtable.operators import decode
+from streamtable.operators.fold import reduce_by_key
 from streamtable.operators.joins import as_of_join
 from streamtable.operators.records import first_n
 from streamtable.operators.tables import latest_by_key
@@ -28,6 +31,9 @@ VIEW_FIELDS = [("viewtime", "bigint"), ("userid", "string"), ("pageid", "string"
 #: User-profile values: field path and kind.
 PROFILE_FIELDS = {"registertime": "integer", "gender": "string", "regionid": "string"}
 
+#: Profile fields that successive versions may add to.
+MERGED_FIELDS = ["registertime", "gender", "regionid", "interests", "zipcode", "city"]
+
 ENRICHED_COLUMNS = ["partition", "offset", "userid", "pageid", "regionid", "gender"]
 ENRICHED_SCHEMA = ("partition INT, offset BIGINT, userid STRING, pageid STRING, "
                    "regionid STRING, gender STRING")
@@ -48,8 +54,8 @@ def conforming_views(records: DataFrame) -> DataFrame:
                     "viewtime", "userid", "pageid"))
 
 
-def profile_versions(records: DataFrame) -> DataFrame:
-    """User-profile versions keyed by the record key.
+def profile_versions(records: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
+    """User-profile versions keyed by the record key, with ``more`` columns read from ``_json``.
 
     A null value is a delete.  Values that are not JSON objects or carry a
     field of the wrong kind are skipped: they are not versions at all.
@@ -61,6 +67,7 @@ def profile_versions(records: DataFrame) -> DataFrame:
     return (keyed
             .select(F.col("key_text").alias("userid"), "partition", "offset", "timestamp",
                     *[F.when(~deleted, c).alias(n) for n, c in d.fields.items()],
+                    *[F.when(~deleted, c).alias(n) for n, c in (more or {}).items()],
                     deleted.alias("deleted"), d.fits.alias("_fits"))
             .where(F.col("deleted") | F.col("_fits")).drop("_fits"))
 
@@ -237,3 +244,26 @@ def users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest profile; last to arrive wins, deletes applied."""
     return latest_profiles(topic_text(spark, data_dir, "user_profiles", distinct=False)).select(
         "userid", "registertime", "gender", "regionid", "updated_at")
+
+
+def merge_profiles(earlier: Column, later: Column) -> Column:
+    """One profile from two successive ones: later fields count, missing ones keep the earlier value.
+
+    A delete forgets all that came before it.
+    """
+    fields = [F.coalesce(later[f], F.when(~later["forgets"], earlier[f])).alias(f) for f in MERGED_FIELDS]
+    return F.struct(*fields, (later["versions"] + F.when(later["forgets"], 0).otherwise(earlier["versions"])).alias("versions"),
+                    later["timestamp"].alias("timestamp"), later["deleted"].alias("deleted"),
+                    (earlier["forgets"] | later["forgets"]).alias("forgets"))
+
+
+def users_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present user's successive profiles merged field by field, and how many there were."""
+    j = F.col("_json")
+    versions = profile_versions(topic_text(spark, data_dir, "user_profiles", distinct=False), {
+        "interests": J.text_list(j, "interests"), "zipcode": J.text_or_missing(j, "contactinfo.zipcode"),
+        "city": J.text_or_missing(j, "contactinfo.city")}).distinct()
+    counted = versions.withColumn("versions", (~F.col("deleted")).cast("long")).withColumn("forgets", F.col("deleted"))
+    merged = reduce_by_key(counted, ["userid"], ["offset", "partition"], [*MERGED_FIELDS, "versions", "timestamp", "deleted", "forgets"],
+                           merge_profiles)
+    return merged.where("NOT deleted").select("userid", *MERGED_FIELDS, "versions", F.col("timestamp").alias("updated_at"))

@@ -25,9 +25,11 @@ from streamtable.plans import tweets as TW
 from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
 from streamtable.sources.offsets import read_offsets_stream
+from streamtable.sources.tables import StoredTable
 from streamtable.sources.topics import distinct_records, read_topic, read_topic_stream, stream_path, with_text
 from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
-from streamtable.streaming.runner import emitted, last_result, run_batches, run_file_sink
+from streamtable.streaming.revisions import Revisions
+from streamtable.streaming.runner import emitted, last_result, run_batches, run_file_sink, run_updates
 from streamtable.streaming.table_join import table_join_stream
 
 PROFILE_COLUMNS = ["registertime", "gender", "regionid", "timestamp"]
@@ -104,49 +106,20 @@ def users_table_upsert(spark: SparkSession, data_dir: str,
         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stored latest-profile table maintained by upserting each micro-batch.
 
-    Batch ``N`` merges its changes into version ``N - 1`` of the table and
-    writes version ``N``; a retried batch rewrites the same version from the
-    same inputs, so it is harmless.  Deletes stay in the stored table with their
-    offset, so a late copy of an older profile does not bring a user back.  The query stops after its first batch and
+    A micro-batch writes only to the parts of the table that hold its users.
+    Deletes stay in the stored table with their offset, so a late copy of an older
+    profile does not bring a user back.  The query stops after its first batch and
     resumes from its checkpoint.
     """
     folder = work_folder(spark, "users_table")
-    table = folder + "/table"
-    cols = PROFILE_COLUMNS + ["offset", "deleted"]
-    schema = T.StructType([T.StructField("userid", T.StringType()),
-                           T.StructField("registertime", T.LongType()),
-                           T.StructField("gender", T.StringType()),
-                           T.StructField("regionid", T.StringType()),
-                           T.StructField("timestamp", T.TimestampType()),
-                           T.StructField("offset", T.LongType()),
-                           T.StructField("deleted", T.BooleanType())])
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        changes = latest_by_key(batch, ["userid"], ["offset"], cols)
-        if epoch == 0:
-            previous = spark.createDataFrame([], schema)
-        else:
-            previous = spark.read.schema(schema).parquet(f"{table}/v-{epoch - 1:012d}")
-        merged = latest_by_key(previous.unionByName(changes), ["userid"], ["offset"], cols)
-        merged.write.mode("overwrite").parquet(f"{table}/v-{epoch:012d}")
-        versions.append(epoch)
-
-    versions: list[int] = []
+    versions = user_versions_stream(spark, data_dir, files_per_trigger).select("userid", *PROFILE_COLUMNS, "offset", "deleted")
+    parts = spark.sparkContext.defaultParallelism if spark.sparkContext.master.startswith("local") else 64
+    table = StoredTable(folder + "/table", versions.schema, ["userid"], ["offset"], "deleted", parts)
+    table.upsert(spark.createDataFrame([], versions.schema), 0)
+
     for first in (True, False):
-        q = (user_versions_stream(spark, data_dir, files_per_trigger).writeStream
-             .option("checkpointLocation", folder + "/checkpoint").foreachBatch(upsert)
-             .trigger(availableNow=True).start())
-        if first:
-            while q.isActive and not q.recentProgress:
-                q.awaitTermination(0.05)
-            q.stop()
-        q.awaitTermination()
-    if not versions:
-        return spark.createDataFrame([], "userid STRING, registertime BIGINT, gender STRING, "
-                                         "regionid STRING, updated_at TIMESTAMP")
-    stored = spark.read.schema(schema).parquet(f"{table}/v-{max(versions):012d}")
-    return stored.where(~F.col("deleted")).select("userid", "registertime", "gender", "regionid",
-                                                  F.col("timestamp").alias("updated_at"))
+        run_updates(versions, lambda batch, epoch: table.upsert(batch, epoch + 1), folder + "/checkpoint", "append", first)
+    return table.read(spark).select("userid", "registertime", "gender", "regionid", F.col("timestamp").alias("updated_at"))
 
 
 def users_table_handover(spark: SparkSession, data_dir: str, since: str = "2026-11-02 12:00:00",
@@ -214,6 +187,37 @@ def late_view_revision(spark: SparkSession, data_dir: str,
     return latest_by_key(emitted(spark, run), ["window_start"], ["_epoch"], ["window_end", "views"])
 
 
+def page_traffic_rollup(spark: SparkSession, data_dir: str,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Each page's hourly views and busiest minute, built from minute counts that late views revise.
+
+    One stream counts views per page and minute and publishes every revised count
+    with the withdrawal of the old one; it stops after its first micro-batch and
+    resumes.  A second stream adds the revisions up.  An hour keeps the counts of
+    its sixty minutes, so its greatest can fall as well as rise.
+    """
+    folder = work_folder(spark, "page_traffic_rollup")
+    local = spark.sparkContext.master.startswith("local")
+    counts = tumbling_count(PV.conforming_views(topic_stream(spark, data_dir, "pageviews", files_per_trigger)),
+                            "timestamp", "1 minute", ["pageid"], "views").drop("window_end")
+    revisions = Revisions(counts, ["window_start", "pageid"], folder, spark.sparkContext.defaultParallelism if local else 64)
+    for first in (True, False):
+        run_updates(counts, revisions.publish, folder + "/counts-checkpoint", stop_after_first=first)
+
+    revised = spark.readStream.schema(revisions.schema).option("maxFilesPerTrigger", str(files_per_trigger)) \
+        .parquet(revisions.folder).withColumn("minute", F.minute("window_start"))
+    minutes = F.array(*(F.sum(F.when(F.col("minute") == m, F.col("sign") * F.col("views")).otherwise(0)) for m in range(60)))
+    hours = revised.groupBy(F.date_trunc("hour", "window_start").alias("window_start"), "pageid").agg(minutes.alias("minutes"))
+    run = run_batches(hours, folder + "/hours", folder + "/hours-checkpoint", mode="update")
+    table = latest_by_key(emitted(spark, run), ["window_start", "pageid"], ["_epoch"], ["minutes"])
+    peak = F.array_max("minutes")
+    return table.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "pageid",
+        F.aggregate("minutes", F.lit(0).cast("long"), lambda a, b: a + b).alias("views"),
+        F.size(F.filter("minutes", lambda m: m > 0)).cast("long").alias("active_minutes"), peak.alias("peak_views"),
+        F.timestamp_seconds(F.unix_seconds("window_start") + 60 * (F.array_position("minutes", peak) - 1)).alias("peak_start"))
+
+
 def json_file_export(spark: SparkSession, data_dir: str,
         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The enriched view stream written as JSON-lines files and read back.

@@ -22,6 +22,7 @@ every part is committed on every micro-batch.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,13 @@ def run_file_sink(df: DataFrame, fmt: str, output: str, checkpoint: str,
     _start(writer, stop_after_first, df.sparkSession, state_partitions, until_idle)
 
 
+def run_updates(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update",
+                stop_after_first: bool = False, state_partitions: int | None = None) -> None:
+    """Hands every micro-batch and its number to ``write``, which must bear being called twice with one."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    _start(writer, stop_after_first, df.sparkSession, state_partitions)
+
+
 def run_batches(df: DataFrame, output: str, checkpoint: str, mode: str = "append",
                 stop_after_first: bool = False, run: BatchRun | None = None,
                 state_partitions: int | None = None, until_idle: bool = False) -> BatchRun:

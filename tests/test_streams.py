@@ -266,3 +266,14 @@ def test_late_copy_of_a_profile_does_not_bring_a_deleted_user_back(spark, scratc
         profile(0, "User_1"), record("users", 0, 1, 1, None, "User_1"), profile(0, "User_1"), profile(2, "User_2")],
         segments=4)
     assert [r.userid for r in streams.users_table_upsert(spark, scratch, files_per_trigger=1).collect()] == ["User_2"]
+
+
+def test_hours_follow_revised_minutes(spark, segmented):
+    minutes = pageviews.page_window_counts(spark, segmented)
+    hour = F.date_trunc("hour", "window_start")
+    peak = F.max(F.struct("views", -F.unix_seconds("window_start")))
+    hours = minutes.groupBy(hour.alias("window_start"), "pageid").agg(
+        F.sum("views").alias("views"), F.count("*").alias("active_minutes"), peak.alias("p"))
+    want = hours.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "pageid", "views",
+                        "active_minutes", F.col("p.views").alias("peak_views"), F.timestamp_seconds(-F.col("p.col2")).alias("peak_start"))
+    same(streams.page_traffic_rollup(spark, segmented, files_per_trigger=1), want)
