@@ -28,6 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from streamtable.config import session_conf
 
@@ -63,6 +64,12 @@ def _start(writer, stop_after_first: bool, spark: SparkSession, state_partitions
     return query
 
 
+def start_file_sink(df: DataFrame, fmt: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Starts what :func:`run_file_sink` runs and returns at once, so that queries can run side by side."""
+    return (df.writeStream.format(fmt).outputMode("append").option("path", output)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def run_file_sink(df: DataFrame, fmt: str, output: str, checkpoint: str,
                   stop_after_first: bool = False, state_partitions: int | None = None,
                   until_idle: bool = False) -> None:

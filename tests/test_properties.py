@@ -69,3 +69,19 @@ def test_as_of_join_of_one_key_with_many_versions(spark):
         joined = as_of_join(events, known, "ek", "vk", "et", "vt", ["v"], how="inner", hot_rows=10_000)
         step = 50_000 // versions
         assert joined.where(F.col("v") == F.least(F.floor(F.col("et") / step), F.lit(versions - 1))).count() == 50_000
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS, st.integers(0, 9000)), max_size=25), st.lists(st.tuples(KEYS, st.integers(0, 9000)), max_size=25),
+       st.sampled_from([("1 hour", 3600), ("0 seconds", 0), ("7 minutes", 420)]), st.sampled_from([("1 hour", 3600), ("0 seconds", 0)]))
+def test_interval_join_matches_model(spark, left, right, before, after):
+    from streamtable.operators.joins import interval_join
+
+    def table(rows, side):
+        return spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], f"{side} int, k string, s int") \
+            .withColumn("t", F.timestamp_seconds("s"))
+
+    pairs = interval_join(table(left, "a"), table(right, "b"), "k", "k", "t", "t", before[0], after[0])
+    assert sorted(map(tuple, pairs.select("a", "b").collect())) == sorted(
+        (i, j) for i, (k, t) in enumerate(left) for j, (m, u) in enumerate(right)
+        if k is not None and k == m and t - before[1] <= u <= t + after[1])
