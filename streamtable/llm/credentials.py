@@ -4,10 +4,13 @@ Known forms are matched by pattern.  Other candidates are long runs of
 code-like characters that hold a digit.  Each is read in the encoding that its
 characters suggest and put through three tests of randomness: uniform use of
 the alphabet (chi-squared), runs above and below the middle of the alphabet,
-and serial correlation.  The combined p-values of all candidates of one
-encoding and length class are judged together by the Benjamini-Hochberg
-procedure, so short strings, on which the tests have little power, are held
-against their like.  What is not found to be ordered is reported as random.
+and serial correlation.  What they find to be ordered is not reported.
+
+Short strings can seldom be proven ordered, so a report also needs evidence: the
+letters and the runs of small letters, capitals, digits and signs have to be far
+likelier in random strings than in names and words.  Both judgements are made by
+the Benjamini-Hochberg procedure over all candidates of one encoding and length
+class, which limits the share of wrong ones in each.
 """
 
 from __future__ import annotations
@@ -40,6 +43,13 @@ ENCODINGS = [(name, {c: i for i, c in enumerate(alphabet)}) for name, alphabet i
     ("base36", DIGITS + LOWER), ("BASE36", DIGITS + LOWER.upper()), ("base62", LOWER.upper() + LOWER + DIGITS),
     ("base64", LOWER.upper() + LOWER + DIGITS + "+/"), ("base64url", LOWER.upper() + LOWER + DIGITS + "-_"))]
 
+#: Frequency of the letters a to z in English text, in per cent.
+LETTERS = dict(zip(LOWER, (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0,
+                           6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)))
+#: Chance that a small letter, capital, digit or sign (columns) follows one of them (rows) in names and words.
+FOLLOWS = {"a": {"a": 0.82, "A": 0.08, "0": 0.04, "-": 0.06}, "A": {"a": 0.70, "A": 0.24, "0": 0.02, "-": 0.04},
+           "0": {"a": 0.10, "A": 0.10, "0": 0.65, "-": 0.15}, "-": {"a": 0.50, "A": 0.30, "0": 0.18, "-": 0.02}}
+
 #: Bins of -log10 p in which the corpus-wide p-values are counted.
 BINS_PER_DECADE, MOST_BINS = 4, 80
 
@@ -59,8 +69,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def randomness(word: str) -> tuple[str, float] | None:
-    """Encoding of ``word`` and the p-value of its being random in it, or None."""
+def randomness(word: str) -> tuple[str, float, float] | None:
+    """Encoding of ``word``, the p-value of its being random in it, and the evidence for that; or None."""
     name, codes = next(((n, a) for n, a in ENCODINGS if all(c in a for c in word)), (None, {}))
     if name is None or word.isalpha() or word.isdigit():
         return None
@@ -82,57 +92,88 @@ def randomness(word: str) -> tuple[str, float] | None:
     serial = sum((a - middle) * (b - middle) for a, b in zip(x, x[1:])) / ((k * k - 1) / 12 * math.sqrt(n - 1))
     # Fisher: twice the summed -log p of three tests is chi-squared with six degrees.
     half = -sum(math.log(max(p, 1e-300)) for p in (uniform, turns, 2 * upper_tail(abs(serial))))
-    return name, math.exp(-half) * (1 + half + half * half / 2)
+    return name, math.exp(-half) * (1 + half + half * half / 2), evidence(word, k)
+
+
+def evidence(word: str, alphabet: int) -> float:
+    """How much likelier a word is random than a name, as a power of ten.
+
+    By Markov's inequality a name reaches ``e`` with a chance of at most ``10 ** -e``.
+    """
+    name, last = 0.0, "a"
+    for c in word:
+        kind = "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-"
+        share = LETTERS[c.lower()] / 100 if kind in "aA" else 0.1 if kind == "0" else 0.25
+        name += math.log10(FOLLOWS[last][kind] * share)
+        last = kind
+    return -len(word) * math.log10(alphabet) - name
 
 
 def upper_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str, int, int]]:
-    """``(start, end, encoding, length class, bin)`` of runs that no known form touches."""
+def binned(power: float) -> int:
+    """The bin of a p-value given as a negative power of ten."""
+    return max(0, min(MOST_BINS, int(power * BINS_PER_DECADE)))
+
+
+def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str, int, int, int]]:
+    """Runs that no known form touches: ``(start, end, encoding, length class, ordered, random)``.
+
+    The last two are the bins of how unlikely the run is as a random string and as a name.
+    """
     for m in RUN.finditer(text):
         word = m[0].rstrip("=")
         start, end = m.start(), m.start() + len(word)
         if len(word) < 20 or any(a < end and start < b for a, _, b in known):
             continue
         if tested := randomness(word):
-            bin_ = min(MOST_BINS, int(-math.log10(max(tested[1], 1e-300)) * BINS_PER_DECADE))
-            yield start, end, tested[0], min(40, int(2 * math.log2(len(word)))), bin_
+            code, p, power = tested
+            yield start, end, code, min(40, int(2 * math.log2(len(word)))), binned(-math.log10(max(p, 1e-300))), binned(power)
 
 
-def ordered_cuts(docs: DataFrame, text: str = "text", share: float = 0.05) -> dict[tuple[str, int], int]:
-    """Per encoding and length class, the lowest bin whose strings count as ordered.
+#: For each judgement, encoding and length class, the lowest bin that counts.
+Cuts = dict[tuple[str, str, int], int]
 
-    Covers the candidates of all rows of ``docs``.  Of the strings called
-    ordered, and so not reported, at most ``share`` are expected to be random.
-    The result has one entry per encoding and length class (fewer than 300).
+
+def judged_cuts(docs: DataFrame, text: str = "text", share: float = 0.05) -> Cuts:
+    """From which bin on strings count as ``ordered`` and as ``random``.
+
+    Covers the candidates of all rows of ``docs``.  Of the strings called ordered at
+    most ``share`` are expected to be random, and of those called random at most
+    ``share`` to be names.  The result has two entries at most per encoding and
+    length class (fewer than 600).
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, text):
-                rows = [c[2:] for t in piece.column(0).to_pylist() if t and RUN.search(t)
-                        for c in candidates(t, known_spans(t))]
+                rows = [(judgement, code, size, bin_) for t in piece.column(0).to_pylist() if t and RUN.search(t)
+                        for *_, code, size, ordered, random in candidates(t, known_spans(t))
+                        for judgement, bin_ in (("ordered", ordered), ("random", random))]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["code", "size", "bin"])
-
-    bins = docs.select(text).mapInArrow(count, "code string, size long, bin long") \
-        .groupBy("code", "size", "bin").agg(F.count("*").alias("n"))
-    group = Window.partitionBy("code", "size")
-    cut = bins.withColumn("beyond", F.sum("n").over(group.orderBy(F.desc("bin")))) \
-        .withColumn("all", F.sum("n").over(group)) \
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["judgement", "code", "size", "bin"])
+
+    group = ["judgement", "code", "size"]
+    bins = docs.select(text).mapInArrow(count, "judgement string, code string, size long, bin long") \
+        .groupBy(*group, "bin").agg(F.count("*").alias("n"))
+    alike = Window.partitionBy(*group)
+    cut = bins.withColumn("beyond", F.sum("n").over(alike.orderBy(F.desc("bin")))) \
+        .withColumn("all", F.sum("n").over(alike)) \
         .where(F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE) * F.col("all") <= share * F.col("beyond")) \
-        .groupBy("code", "size").agg(F.min("bin").alias("bin"))
-    return {(r.code, r.size): r.bin for r in cut.collect()}
+        .groupBy(*group).agg(F.min("bin").alias("bin"))
+    return {(r.judgement, r.code, r.size): r.bin for r in cut.collect()}
 
 
-def all_spans(text: str | None, cuts: dict[tuple[str, int], int]) -> list[tuple[int, int, int]]:
+def all_spans(text: str | None, cuts: Cuts) -> list[tuple[int, int, int]]:
     """Known and random-looking spans of one text as ``(start, kind number, end)``."""
     known = known_spans(text or "")
     if not text or not RUN.search(text):
         return known
-    return sorted(known + [(start, 3, end) for start, end, code, size, bin_ in candidates(text, known)
-                           if bin_ < cuts.get((code, size), MOST_BINS + 1)])
+    never = MOST_BINS + 1
+    return sorted(known + [(start, 3, end) for start, end, code, size, ordered, random in candidates(text, known)
+                           if ordered < cuts.get(("ordered", code, size), never)
+                           and random >= cuts.get(("random", code, size), never)])
 
 
 def find_secrets(docs: DataFrame, text: str = "text", share: float = 0.05) -> DataFrame:
@@ -141,7 +182,7 @@ def find_secrets(docs: DataFrame, text: str = "text", share: float = 0.05) -> Da
     Spans are ordered by start, then by kind as in :data:`KINDS`.  A null or
     empty text has none.  Rows, repeated ones too, are judged each on its own.
     """
-    cuts = ordered_cuts(docs, text, share)
+    cuts = judged_cuts(docs, text, share)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in all_spans(t, cuts)]
@@ -156,7 +197,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]", sh
 
     Overlapping spans are replaced as one.  A null text stays null.
     """
-    cuts = ordered_cuts(docs, text, share)
+    cuts = judged_cuts(docs, text, share)
 
     def masked(value: str | None) -> str | None:
         done, out = 0, []
