@@ -1,4 +1,4 @@
-"""Reshaping records: tagging, merging, re-keying, first rows."""
+"""Reshaping records: tagging, re-keying, first rows."""
 
 from __future__ import annotations
 
@@ -8,24 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tag_source(df: DataFrame, label: str, name: str = "src") -> DataFrame:
-    """Prepends a constant column naming where the rows came from."""
-    return df.select(F.lit(label).alias(name), "*")
-
-
-def merge_streams(inputs: Mapping[str, DataFrame], name: str = "src") -> DataFrame:
-    """Union of several inputs, each tagged by its label; duplicates stay.
-
-    Build one query over the union rather than one writer per input: a single
-    writer owns the output folder.
-    """
-    frames = [tag_source(df, label, name) for label, df in inputs.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def tag_by(df: DataFrame, col: str, labels: Mapping[str, str], name: str = "src") -> DataFrame:
     """Prepends a label chosen by the value of ``col`` (NULL when unlisted)."""
     expr: Column | None = None

@@ -19,10 +19,6 @@ def first_in_order(events: DataFrame, value: str, order: Sequence[str]):
     return events.select(F.min_by(F.col(value), F.struct(*order))).scalar()
 
 
-def last_in_order(events: DataFrame, value: str, order: Sequence[str]):
-    return events.select(F.max_by(F.col(value), F.struct(*order))).scalar()
-
-
 def event_offsets(events: DataFrame, time_col: str, order: Sequence[str],
                   delay: str = "delay") -> DataFrame:
     """Adds ``delay``: the event's time minus the first event's time."""

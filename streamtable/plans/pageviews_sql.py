@@ -136,3 +136,20 @@ PAGE_AUDIENCE_SQL = "WITH " + CONFORMING_VIEWS + "," + PROFILE_VERSIONS + """,
 users AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY userid ORDER BY "offset" DESC) = 1)
 SELECT v.pageid, u.regionid, u.gender, count(*) AS views
 FROM views v LEFT JOIN users u ON v.userid = u.userid AND NOT u.deleted GROUP BY ALL"""
+
+#: The latest users, and whether their latest record lies at or after the first
+#: offset of its partition that reaches noon.
+HANDED_OVER_USERS_SQL = "WITH " + PROFILE_VERSIONS + """,
+handover AS (
+  SELECT "partition", coalesce(min("offset") FILTER (WHERE epoch_ms("timestamp") >= 1793620800000), max("offset") + 1) AS start
+  FROM user_profiles GROUP BY "partition")
+SELECT userid, registertime, gender, regionid, "timestamp" AS updated_at, "offset" >= start AS live FROM (
+  SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY userid ORDER BY "offset" DESC) = 1)
+JOIN handover USING ("partition") WHERE NOT deleted"""
+
+HOURLY_PAGE_TRAFFIC_SQL = "WITH " + CONFORMING_VIEWS + """,
+minutes AS (SELECT t // 60000 AS minute, pageid, count(*) AS n FROM views GROUP BY ALL)
+SELECT to_timestamp(minute // 60 * 3600) AS window_start, to_timestamp(minute // 60 * 3600 + 3600) AS window_end, pageid,
+       CAST(sum(n) AS BIGINT) AS views, count(*) AS active_minutes, max(n) AS peak_views,
+       to_timestamp(60 * first(minute ORDER BY n DESC, minute)) AS peak_start
+FROM minutes GROUP BY minute // 60, pageid"""
