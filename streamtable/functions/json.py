@@ -52,8 +52,7 @@ def with_parsed(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
 
 def _unmarked(text: Column) -> Column:
     """Numbers as they were written, alone or within compact JSON."""
-    return F.when(text.contains(f'"{ESCAPED_MARK}'), F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")) \
-        .otherwise(F.ltrim(text, F.lit(MARK)))
+    return F.regexp_replace(text, r'^\x01|"\\u0001([^"]*)"', "$1")
 
 
 def is_object(text: Column, parsed: Column) -> Column:
@@ -70,64 +69,48 @@ def field_text(parsed: Column, path: str) -> Column:
     return _unmarked(F.variant_get(parsed, _path(path), "string"))
 
 
-def field_type(parsed: Column, path: str) -> Column:
-    """Variant type name at a dotted path: ``BIGINT``, ``STRING``,
-    ``DOUBLE``, ``DECIMAL(p,s)``, ``BOOLEAN``, ``OBJECT<...>``,
-    ``ARRAY<...>``, ``VOID`` for JSON null, NULL when absent."""
-    kind = F.schema_of_variant(F.variant_get(parsed, _path(path), "variant"))
-    raw = F.when(kind == "STRING", F.variant_get(parsed, _path(path), "string"))
-    number = F.when(F.ltrim(raw, F.lit(MARK)).try_cast("bigint").isNotNull() & ~raw.rlike("[.eE]"), "BIGINT").otherwise("DOUBLE")
-    return F.when(raw.startswith(MARK), number).otherwise(kind)
+def _variant_type(parsed: Column, path: str) -> Column:
+    return F.schema_of_variant(F.variant_get(parsed, _path(path), "variant"))
 
 
-def absent_or_null(t: Column) -> Column:
-    return t.isNull() | (t == F.lit("VOID"))
+def _raw_text(parsed: Column, path: str) -> Column:
+    """Text with the mark of a number kept; NULL for a value that is missing or JSON null."""
+    return F.variant_get(parsed, _path(path), "string")
 
 
-def is_integer(t: Column) -> Column:
-    """A JSON integer within 64 bits (the parser stores larger ones as decimals)."""
-    return t == F.lit("BIGINT")
-
-
-def is_number(t: Column) -> Column:
-    return (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | t.startswith("DECIMAL")
-
-
-def is_string(t: Column) -> Column:
-    return t == F.lit("STRING")
-
-
-def text_or_missing(parsed: Column, path: str) -> Column:
-    """The string at a path; NULL for a value of any other type."""
-    return F.when(is_string(field_type(parsed, path)), field_text(parsed, path))
+#: Field kinds a declared JSON schema may use, with the Spark type each reads as.
+KIND_TYPES = {"integer": "bigint", "int32": "int", "number": "double", "string": "string"}
 
 
-def text_list(parsed: Column, path: str) -> Column:
-    """The array of strings at a path; NULL for a value of any other type."""
-    kind = F.schema_of_variant(F.variant_get(parsed, _path(path), "variant"))
-    values = F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(parsed, _path(path), "array<string>"))
-    return F.when(~F.exists(values, lambda v: F.coalesce(v.startswith(MARK), F.lit(False))), values)
+def is_absent(parsed: Column, path: str) -> Column:
+    """True without a value at the path; JSON null is a value."""
+    return _variant_type(parsed, path).isNull()
 
 
-#: Field kinds a declared JSON schema may use, with the Spark type each reads as.
-KIND_TYPES = {"integer": "bigint", "int32": "int", "number": "double", "string": "string"}
+def is_string(parsed: Column, path: str) -> Column:
+    return (_variant_type(parsed, path) == "STRING") & ~_raw_text(parsed, path).startswith(MARK)
 
 
 def kind_fits(parsed: Column, path: str, kind: str) -> Column:
-    """True when the field is absent, JSON null, or of the declared kind."""
-    t = field_type(parsed, path)
-    if kind == "integer":
-        ok = is_integer(t)
-    elif kind == "int32":
-        v = typed_field(parsed, path, "integer")
-        ok = is_integer(t) & v.between(-(2 ** 31), 2 ** 31 - 1)
+    """True when the field is absent, JSON null, or of the declared kind.
+
+    Integers are written without fraction or exponent and fit 64 or 32 bits.
+    """
+    raw = _raw_text(parsed, path)
+    if kind in ("integer", "int32"):
+        # A string of digits has another type, a marked number has the mark.
+        marked = raw.rlike(rf"^{MARK}-?[0-9]+\z") & F.ltrim(raw, F.lit(MARK)).try_cast(KIND_TYPES[kind]).isNotNull()
+        plain = _variant_type(parsed, path) == "BIGINT"
+        if kind == "int32":
+            plain = plain & raw.try_cast("int").isNotNull()
+        ok = plain | marked
     elif kind == "number":
-        ok = is_number(t)
+        ok = raw.startswith(MARK) | _variant_type(parsed, path).rlike("^(BIGINT|DOUBLE|DECIMAL)")
     elif kind == "string":
-        ok = is_string(t)
+        ok = is_string(parsed, path)
     else:
         raise ValueError(f"unknown field kind {kind!r}")
-    return absent_or_null(t) | ok
+    return raw.isNull() | ok
 
 
 def typed_field(parsed: Column, path: str, kind: str) -> Column:
@@ -135,6 +118,18 @@ def typed_field(parsed: Column, path: str, kind: str) -> Column:
     return field_text(parsed, path).try_cast(KIND_TYPES[kind])
 
 
+def text_or_missing(parsed: Column, path: str) -> Column:
+    """The string at a path; NULL for a value of any other type."""
+    return F.when(is_string(parsed, path), _raw_text(parsed, path))
+
+
+def text_list(parsed: Column, path: str) -> Column:
+    """The array of strings at a path; NULL for a value of any other type."""
+    values = F.when(_variant_type(parsed, path).isin("ARRAY<STRING>", "ARRAY<VOID>"),
+                    F.try_variant_get(parsed, _path(path), "array<string>"))
+    return F.when(~F.exists(values, lambda v: F.coalesce(v.startswith(MARK), F.lit(False))), values)
+
+
 def json_object(*cols: Column | str) -> Column:
     """A JSON object text built from columns, keeping null fields as ``null``."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
