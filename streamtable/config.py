@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: UTC time, adaptive execution with skew-join
 #: splitting, and Arrow for the few pandas-backed stateful operators.
@@ -72,6 +72,21 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/streamtable/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, df: DataFrame, name: str):
+    """``df`` written to a fresh folder and read back, for the duration of a block.
+
+    It is computed once, however often the block uses it.  The folder is removed afterwards.
+    """
+    path = work_folder(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
     """Sets a session setting for the duration of a block, then restores it."""

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtable.config import temporary_table
 from streamtable.functions.json import json_object
-from streamtable.sources.topics import ENVELOPE
+from streamtable.operators.numbering import number_rows
+from streamtable.operators.slices import HOT_ROWS
+from streamtable.sources.topics import ENVELOPE, read_topic
 
 #: Avro file source class; works whether or not the short name ``avro`` is registered.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -27,36 +30,40 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 
 def topic_records(df: DataFrame, topic: str, key: Column | None, value: Column,
-                  timestamp: Column | None = None, partitions: int = 8,
-                  keep: list[str] | None = None, tasks: int | None = None) -> DataFrame:
-    """Rows shaped as topic records (the envelope), ready to write.
+                  timestamp: Column | None = None, partitions: int = 8, keep: list[str] | None = None) -> DataFrame:
+    """Rows shaped as topic records: the envelope without ``offset``, which :func:`write_topic` gives.
 
     A keyed record's partition follows its key, so one key's records share a
-    partition; keyless records spread by value.  Offsets rise with time within
-    a topic partition and are unique: rows are range-partitioned on
-    ``(partition, timestamp)``, equal times by hash, into ``tasks`` slices (default:
-    the shuffle partition count), so a large or hot topic partition spreads over many
-    tasks, and each slice numbers its rows after the slices before it.
-    ``keep`` lists extra columns (such as provenance) carried next to the
-    envelope.
+    partition; keyless records spread by value.  ``keep`` lists extra columns
+    (such as provenance) carried next to the envelope.
     """
     k = key.cast("binary") if key is not None else F.lit(None).cast("binary")
     v = value.cast("binary")
     ts = timestamp if timestamp is not None else F.current_timestamp()
     spread = F.when(k.isNotNull(), F.xxhash64(k)).otherwise(F.xxhash64(v))
-    shaped = df.select(k.alias("key"), v.alias("value"), F.lit(topic).alias("topic"),
-                       F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
-                       ts.cast("timestamp").alias("timestamp"), spread.alias("_spread"), *(keep or []))
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = shaped.repartitionByRange(n, "partition", "timestamp", "_spread").sortWithinPartitions(
-        "partition", "timestamp")
-    with_offset = ordered.withColumn("offset", F.monotonically_increasing_id())
-    return with_offset.select(*[f.name for f in ENVELOPE.fields], *(keep or []))
-
-
-def write_topic(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes envelope rows as a topic folder (parquet)."""
-    records.write.mode(mode).parquet(path)
+    return df.select(k.alias("key"), v.alias("value"), F.lit(topic).alias("topic"),
+                     F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
+                     ts.cast("timestamp").alias("timestamp"), *(keep or []))
+
+
+def write_topic(records: DataFrame, path: str, append: bool = False, hot_rows: int = HOT_ROWS) -> None:
+    """Writes :func:`topic_records` as a topic folder (parquet).
+
+    Offsets rise with time within each topic partition, from 0 and without gaps,
+    so :func:`~streamtable.sources.offsets.read_offsets_stream` can read the topic.  With ``append``
+    they go on after the topic's last ones; let one job append at a time.  The
+    records are computed once.  A partition of ``hot_rows`` records or more is
+    numbered by many tasks.
+    """
+    spark = records.sparkSession
+    with temporary_table(spark, records.withColumn("_tie", F.monotonically_increasing_id()), "unnumbered") as rows:
+        numbered = number_rows(rows, "partition", "timestamp", "_tie", "offset", hot_rows)
+        if append:
+            ends = read_topic(spark, path).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+            numbered = numbered.join(ends, "partition", "left") \
+                .withColumn("offset", F.col("offset") + F.coalesce("_end", F.lit(0)))
+        keep = [c for c in records.columns if c not in ENVELOPE.names]
+        numbered.select(*ENVELOPE.names, *keep).write.mode("append" if append else "errorifexists").parquet(path)
 
 
 def publish_json(df: DataFrame, path: str, topic: str, key: Column | None = None,

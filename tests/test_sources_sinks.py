@@ -1,12 +1,17 @@
 """Readers and writers that need no live broker."""
 
 import json
+import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import record, write_topic_table
+from streamtable.config import temporary_table
 from streamtable.functions.udf import apply_python
 from streamtable.plans import pageviews, tweets
+from streamtable.sources.offsets import read_offsets_stream
 from streamtable.sources.sinks import (bulk_index_lines, publish_json, read_published_json,
                                        topic_records, write_topic)
 from streamtable.sources.topics import from_offsets, read_lines_stream, read_topic
@@ -29,19 +34,61 @@ def test_offset_filter_reaches_the_scan(spark, scratch):
     assert "PushedFilters: [IsNotNull(offset), GreaterThanOrEqual(offset,3)]" in plan
 
 
-def test_topic_records_keys_share_partitions_and_offsets_rise(spark):
-    rows = [(f"k{i % 7}", f"v{i}", i) for i in range(200)]
+@pytest.mark.parametrize("hot_rows", [1_000_000, 20])
+def test_topic_keys_share_partitions_and_offsets_rise_without_gaps(spark, scratch, hot_rows):
+    # Half of the records fall on one time, some have none, and some are equal.
+    rows = [(f"k{i % 7}", f"v{i % 150}", None if i % 40 == 3 else 500 if i % 2 else i) for i in range(2000)]
     df = spark.createDataFrame(rows, "k string, v string, t long")
-    rec = topic_records(df, "out", F.col("k"), F.col("v"), F.timestamp_millis("t"), partitions=4, tasks=6)
-    got = rec.collect()
-    parts = {}
-    for r in got:
-        parts.setdefault(r.key, set()).add(r.partition)
+    write_topic(topic_records(df, "out", F.col("k"), F.col("v"), F.timestamp_millis("t"), partitions=4),
+                scratch + "/t", hot_rows=hot_rows)
+    got = read_topic(spark, scratch + "/t").select("*", F.unix_millis("timestamp").alias("t")).collect()
+    assert Counter((r.key.decode(), r.value.decode(), r.t) for r in got) == Counter(rows)
+    parts, by_part = {}, {}
+    for r in sorted(got, key=lambda r: r.offset):
+        parts.setdefault(bytes(r.key), set()).add(r.partition)
+        by_part.setdefault(r.partition, []).append(r)
     assert all(len(p) == 1 for p in parts.values())
+    for records in by_part.values():
+        assert [r.offset for r in records] == list(range(len(records)))
+        times = [-1 if r.t is None else r.t for r in records]
+        assert times == sorted(times)
+
+
+def test_appended_records_follow_the_last_offsets(spark, scratch):
+    def records(first, n):
+        df = spark.range(first, first + n).select(F.col("id").cast("string").alias("v"), F.timestamp_millis("id").alias("t"))
+        return topic_records(df, "out", None, F.col("v"), F.col("t"), partitions=3)
+
+    write_topic(records(100, 50), scratch + "/t")
+    write_topic(records(0, 30), scratch + "/t", append=True)
+    write_topic(records(0, 0), scratch + "/t", append=True)
     by_part = {}
-    for r in sorted(got, key=lambda r: (r.partition, r.timestamp)):
-        by_part.setdefault(r.partition, []).append(r.offset)
-    assert all(offs == sorted(offs) and len(set(offs)) == len(offs) for offs in by_part.values())
+    for r in sorted(read_topic(spark, scratch + "/t").collect(), key=lambda r: r.offset):
+        by_part.setdefault(r.partition, []).append((r.offset, int(r.value)))
+    assert sum(map(len, by_part.values())) == 80
+    for got in by_part.values():
+        assert [offset for offset, _ in got] == list(range(len(got)))
+        values = [v for _, v in got]
+        assert values == sorted(v for v in values if v >= 100) + sorted(v for v in values if v < 100)
+
+
+def test_written_topics_are_read_by_offset(spark, scratch):
+    df = spark.range(500).select(F.col("id").cast("string").alias("v"), F.timestamp_millis("id").alias("t"))
+    write_topic(topic_records(df, "out", None, F.col("v"), F.col("t"), partitions=2), scratch + "/t", hot_rows=50)
+    stream = read_offsets_stream(spark, scratch + "/t", start=10, limit=100)
+    run_file_sink(stream, "parquet", scratch + "/out", scratch + "/ck", until_idle=True)
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == sorted((r.partition, r.offset) for r in read_topic(spark, scratch + "/t").where("offset >= 10").collect())
+    assert len(got) == 480
+
+
+def test_temporary_tables_are_removed(spark):
+    with pytest.raises(ValueError), temporary_table(spark, spark.range(3), "short") as rows:
+        assert rows.count() == 3
+        path = rows.inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+        raise ValueError
+    assert not os.path.exists(os.path.dirname(path))
 
 
 def test_published_json_round_trip(spark, scratch):
@@ -60,7 +107,6 @@ def test_bulk_lines_pair_action_and_document(spark):
 
 
 def test_line_stream_reads_text_files(spark, scratch):
-    import os
     os.makedirs(scratch + "/in")
     with open(scratch + "/in/a.txt", "w") as f:
         f.write("one two\n\nthree\n")
