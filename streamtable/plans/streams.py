@@ -24,7 +24,7 @@ from streamtable.plans import pageviews as PV
 from streamtable.plans import tweets as TW
 from streamtable.plans import warehouses as W
 from streamtable.plans.common import table_path
-from streamtable.sources.offsets import read_offsets_stream
+from streamtable.sources.offsets import OFFSETS_PER_TRIGGER, read_offsets_stream
 from streamtable.sources.tables import StoredTable
 from streamtable.sources.topics import distinct_records, read_topic, read_topic_stream, stream_path, with_text
 from streamtable.streaming.asof import END_OF_INPUT_MS, as_of_stream, control_schema, end_of_input
@@ -35,8 +35,6 @@ from streamtable.streaming.table_join import table_join_stream
 PROFILE_COLUMNS = ["registertime", "gender", "regionid", "timestamp"]
 #: Files each topic source takes per micro-batch.
 FILES_PER_TRIGGER = 100
-#: Offsets a stored topic gives per micro-batch where it is read by offset.
-OFFSETS_PER_TRIGGER = 1_000_000
 # Other streams with a lateness bound take no such limit unless the caller sets one: a
 # watermark moves between micro-batches, and files of a stored topic need not be
 # in time order, so records of files read later would be dropped as late.
@@ -61,18 +59,22 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, per_trigger: int
 
 
 def topic_stream_scan(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """The messages topic read continuously; stopped after its first
-    micro-batch and resumed from the checkpoint."""
+    micro-batch and resumed from the checkpoint.
+
+    Copies of a record are dropped where its offset is read, so no seen ids are kept.
+    """
     folder = work_folder(spark, "topic_stream_scan")
 
     def query() -> DataFrame:
-        return topic_stream(spark, data_dir, "message_log", files_per_trigger).select(
+        records = read_offsets_stream(spark, table_path(data_dir, "message_log"), limit=offsets_per_trigger)
+        return with_text(records).select(
             "partition", "offset", "timestamp", F.col("key_text").alias("key"),
             F.col("value_text").alias("value"))
 
     run_file_sink(query(), "parquet", folder + "/out", folder + "/checkpoint", stop_after_first=True)
-    run_file_sink(query(), "parquet", folder + "/out", folder + "/checkpoint")
+    run_file_sink(query(), "parquet", folder + "/out", folder + "/checkpoint", until_idle=True)
     return spark.read.parquet(folder + "/out")
 
 

@@ -15,19 +15,17 @@ from streamtable.config import work_folder
 from streamtable.functions import text as X
 from streamtable.operators.tables import latest_by_key
 from streamtable.plans.common import table_path, topic_text
+from streamtable.sources.offsets import OFFSETS_PER_TRIGGER, read_offsets_stream
 from streamtable.sources.sinks import topic_records, write_topic
-from streamtable.sources.topics import distinct_records, read_topic_stream, with_text
+from streamtable.sources.topics import with_text
 from streamtable.streaming.runner import emitted, last_result, run_batches, run_file_sink
 
 RECORD = ["topic", "partition", "offset"]
-#: Files the text source takes per micro-batch.
-FILES_PER_TRIGGER = 100
 
 
-def text_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Distinct text-line records as a stream, value as ``value_text``."""
-    path = table_path(data_dir, "text_lines")
-    return with_text(distinct_records(read_topic_stream(spark, path, files_per_trigger)))
+def text_stream(spark: SparkSession, data_dir: str, offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
+    """Text-line records in the order of their offsets, each once, value as ``value_text``."""
+    return with_text(read_offsets_stream(spark, table_path(data_dir, "text_lines"), limit=offsets_per_trigger))
 
 
 def words(lines: DataFrame) -> DataFrame:
@@ -106,49 +104,49 @@ def word_count_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_frequency(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """Running count of every word, as the final complete-mode result."""
     folder = work_folder(spark, "word_frequency")
-    run = run_batches(word_counts(text_stream(spark, data_dir, files_per_trigger)), folder + "/out",
-                      folder + "/checkpoint", mode="complete")
+    run = run_batches(word_counts(text_stream(spark, data_dir, offsets_per_trigger)), folder + "/out",
+                      folder + "/checkpoint", mode="complete", until_idle=True)
     return last_result(spark, run)
 
 
 def word_frequency_updates(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """The word count in update mode, folded: the last emitted count per word."""
     folder = work_folder(spark, "word_frequency_updates")
-    run = run_batches(word_counts(text_stream(spark, data_dir, files_per_trigger)), folder + "/out",
-                      folder + "/checkpoint", mode="update")
+    run = run_batches(word_counts(text_stream(spark, data_dir, offsets_per_trigger)), folder + "/out",
+                      folder + "/checkpoint", mode="update", until_idle=True)
     return latest_by_key(emitted(spark, run), ["word"], ["_epoch"], ["count"])
 
 
 def running_digit_sum(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """One global running sum of each line's digit number (complete mode)."""
-    lines = text_stream(spark, data_dir, files_per_trigger)
+    lines = text_stream(spark, data_dir, offsets_per_trigger)
     total = lines.agg(F.sum(X.digits_number(F.col("value_text"))).alias("value"))
     folder = work_folder(spark, "running_digit_sum")
-    run = run_batches(total, folder + "/out", folder + "/checkpoint", mode="complete")
+    run = run_batches(total, folder + "/out", folder + "/checkpoint", mode="complete", until_idle=True)
     return last_result(spark, run)
 
 
 def line_vowel_stream(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """Each text line with its count of distinct lower-case vowels, as an
     append-mode stream written by a file sink."""
-    lines = text_stream(spark, data_dir, files_per_trigger)
+    lines = text_stream(spark, data_dir, offsets_per_trigger)
     out = lines.select(*RECORD, F.col("value_text").alias("value"),
                        X.distinct_vowels(F.col("value_text")).alias("letters_count"))
     folder = work_folder(spark, "line_vowel_stream")
-    run_file_sink(out, "parquet", folder + "/out", folder + "/checkpoint")
+    run_file_sink(out, "parquet", folder + "/out", folder + "/checkpoint", until_idle=True)
     return spark.read.parquet(folder + "/out")
 
 
 def line_stream_scan(spark: SparkSession, data_dir: str,
-        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+        offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """Text lines read as a stream of one text column, written by a file sink."""
-    lines = text_stream(spark, data_dir, files_per_trigger).select(*RECORD, F.col("value_text").alias("value"))
+    lines = text_stream(spark, data_dir, offsets_per_trigger).select(*RECORD, F.col("value_text").alias("value"))
     folder = work_folder(spark, "line_stream_scan")
-    run_file_sink(lines, "parquet", folder + "/out", folder + "/checkpoint")
+    run_file_sink(lines, "parquet", folder + "/out", folder + "/checkpoint", until_idle=True)
     return spark.read.parquet(folder + "/out")

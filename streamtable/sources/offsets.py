@@ -33,6 +33,8 @@ from streamtable.sources.topics import ENVELOPE
 # The source runs in Python workers; ship its code so that they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Offsets that a micro-batch takes unless told otherwise.
+OFFSETS_PER_TRIGGER = 1_000_000
 #: Offsets that one task reads at most.
 TASK_OFFSETS = 100_000
 
@@ -123,7 +125,8 @@ def offset_index(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
 
-def read_offsets_stream(spark: SparkSession, path: str, start: int | DataFrame = 0, limit: int = 1_000_000) -> DataFrame:
+def read_offsets_stream(spark: SparkSession, path: str, start: int | DataFrame = 0,
+                        limit: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """The records of a stored topic as a stream in the order of their offsets, each once.
 
     ``start`` is the first offset to read in every partition, or a table of

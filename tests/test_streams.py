@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from oracle import spark_rows
 from streamtable.plans.common import topic_text
 from streamtable.plans import messages, orders, pageviews, streams, text, tweets, warehouses
+from streamtable.plans.streams import topic_stream
 from streamtable.streaming.runner import run_file_sink
 
 TOPICS = ["pageviews", "user_profiles", "new_orders", "shipments", "warehouse_locations",
@@ -52,7 +53,7 @@ def same(a, b):
 
 
 def test_stream_scan_with_restart(spark, segmented):
-    same(streams.topic_stream_scan(spark, segmented, files_per_trigger=1),
+    same(streams.topic_stream_scan(spark, segmented, offsets_per_trigger=100),
          messages.topic_batch_scan(spark, segmented))
 
 
@@ -117,8 +118,8 @@ def test_table_join_changelog(spark, segmented):
 
 def test_word_counts_complete_and_update(spark, segmented):
     batch = text.word_counts(topic_text(spark, segmented, "text_lines"))
-    same(text.word_frequency(spark, segmented, files_per_trigger=1), batch)
-    same(text.word_frequency_updates(spark, segmented, files_per_trigger=1), batch)
+    same(text.word_frequency(spark, segmented, offsets_per_trigger=60), batch)
+    same(text.word_frequency_updates(spark, segmented, offsets_per_trigger=60), batch)
 
 
 def test_json_export_has_each_row_once(spark, segmented):
@@ -135,10 +136,10 @@ def test_named_relations_answer_sql_as_streams(spark, sf0001):
 
 
 def test_file_sink_resumes_without_repeats(spark, segmented, scratch):
-    lines = text.text_stream(spark, segmented, 1).select("topic", "partition", "offset", "value_text")
+    lines = topic_stream(spark, segmented, "text_lines", 1).select("topic", "partition", "offset", "value_text")
     run_file_sink(lines, "parquet", scratch + "/out", scratch + "/ck", stop_after_first=True)
     first = spark.read.parquet(scratch + "/out").count()
-    run_file_sink(text.text_stream(spark, segmented, 1).select("topic", "partition", "offset", "value_text"),
+    run_file_sink(topic_stream(spark, segmented, "text_lines", 1).select("topic", "partition", "offset", "value_text"),
                   "parquet", scratch + "/out", scratch + "/ck")
     every = spark.read.parquet(scratch + "/out")
     assert 0 < first < every.count()
@@ -183,7 +184,6 @@ def test_table_join_changelog_emits_delete_when_match_ends(spark, scratch):
     from helpers import record, write_topic_table
     from streamtable.config import work_folder
     from streamtable.plans import warehouses as W
-    from streamtable.plans.streams import topic_stream
     from streamtable.streaming.runner import emitted, run_batches
     from streamtable.streaming.table_join import table_join_stream
 
