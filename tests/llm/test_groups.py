@@ -1,11 +1,12 @@
 """Groups, repeats, benchmark hits, licences and archives against plain models."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from streamtable.llm import decontaminate, embeddings, jaccard, licenses, repeats, warc
+from streamtable.llm import decontaminate, embeddings, jaccard, licenses, repeats, tables, warc
 from streamtable.llm.tables import connected_components
 
 
@@ -181,3 +182,17 @@ def test_archives_give_back_every_page(spark, tmp_path):
            for r in warc.read_archives(spark, f"{tmp_path}/out").collect()}
     assert got == {1: (360, "response", None), 3: (360, "revisit", 1), 2: (5, "response", None),
                    4: (5, "response", None), 5: (0, "response", None), None: (200, "response", None)}
+
+
+def test_stored_tables_leave_nothing_shuffled_behind(spark, tmp_path):
+    def shuffled():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {f.name for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    rows = spark.range(1000).selectExpr("id % 100 AS k", "id")
+    sums = [part.groupBy("k").sum("id") for part in tables.split(rows, "k")]
+    got = {r[0]: r[1] for r in tables.stored_parts(spark, sums, "sums").collect()}
+    tables.stored(spark, rows.groupBy("k").count(), "counts")
+    assert not shuffled() - before
+    assert got == {k: sum(range(k, 1000, 100)) for k in range(100)}
