@@ -196,3 +196,14 @@ def test_stored_tables_leave_nothing_shuffled_behind(spark, tmp_path):
     tables.stored(spark, rows.groupBy("k").count(), "counts")
     assert not shuffled() - before
     assert got == {k: sum(range(k, 1000, 100)) for k in range(100)}
+
+
+def test_repeats_are_found_within_bounded_disk(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(repeats, "stored_parts", lambda spark, parts, name: names.append((name, len(parts))) or
+                        tables.stored_parts(spark, parts, name))
+    text = "".join(chr(97 + i * i % 23) + chr(97 + i // 23 % 26) for i in range(100))
+    docs = spark.createDataFrame([(1, text), (2, "x" + text[30:150] + "y")], "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.remove_repeats(spark, docs).collect()}
+    assert got == {1: [], 2: [(1, 121)]}
+    assert names == [("later-strings", tables.PARTS)]
