@@ -184,8 +184,14 @@ def scan_licenses(spark: SparkSession, files: DataFrame, path: str = "path", tex
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence of every document by its own notice; documents lie in no folders."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return scan_licenses(spark, docs.select(F.concat_ws("/", "source", "lang", "doc_id").alias("path"), "text"),
-                         inherit=False) \
-        .withColumn("doc_id", F.regexp_extract("path", "([^/]*)$", 1).cast("long"))
+    """Licence of every document by its own notice, or by the licence file of a folder above its source.
+
+    A document whose source is the path of a licence file, such as ``tool/LICENSE``,
+    is that file.  All others lie below their source, each by itself, so documents
+    that merely share a source pass nothing on.
+    """
+    source = F.col("source")
+    path = F.when(source.contains("/") & source.rlike(LICENCE_FILE), source).otherwise(F.concat_ws("/", "source", "lang", "doc_id"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(path.alias("path"), "doc_id", "text")
+    found = scan_licenses(spark, docs.select("path", "text")).distinct()
+    return docs.select("path", "doc_id").join(found, "path").select(*found.columns, "doc_id")

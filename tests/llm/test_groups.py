@@ -173,6 +173,14 @@ def test_documents_inherit_no_licence(spark, tmp_path):
     assert got == {1: "MIT", 2: None}
 
 
+def test_documents_inherit_from_licence_files_above_their_source(spark, tmp_path):
+    rows = [(1, "tool/LICENSE", "en", "Released under the MIT License."), (2, "tool/src/a.c", "en", "A text about rain."),
+            (3, "other/b.c", "en", "A text about snow."), (None, "tool/c.c", None, "A text about hail.")]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.license, r.inherited_from) for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {1: ("MIT", None), 2: ("MIT", "tool"), 3: (None, None), None: ("MIT", "tool")}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a/", page), (1, "http://b/ x", page), (2, None, "short"), (4, "u", "short"), (5, "u", None),
