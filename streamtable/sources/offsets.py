@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,13 +97,22 @@ class TopicReader(DataSourceStreamReader):
         system, _ = opened(part.files[0])
         wanted = ((pc.field("topic") == part.topic) & (pc.field("partition") == part.partition)
                   & (pc.field("offset") >= part.first) & (pc.field("offset") < part.end))
-        rows = ds.dataset([opened(f)[1] for f in part.files], filesystem=system, format="parquet") \
-            .to_table(columns=self.schema.names, filter=wanted).sort_by("offset")
+        files = ds.dataset([opened(f)[1] for f in part.files], filesystem=system, format="parquet")
+        found = [self.schema.empty_table()]
+        # A dataset decodes whole row groups, however few of their records are wanted; a file gives them bit by bit.
+        for fragment in files.get_fragments(filter=wanted):
+            groups = [group.id for group in fragment.subset(filter=wanted).row_groups]
+            with pq.ParquetFile(fragment.path, filesystem=system, buffer_size=1 << 20) as file:
+                for batch in file.iter_batches(10_000, groups, self.schema.names, use_threads=False):
+                    some = pa.Table.from_batches([batch]).filter(wanted)
+                    if some.num_rows:
+                        found.append(some.select(self.schema.names).cast(self.schema))
+        rows = pa.concat_tables(found).sort_by("offset")
         offsets = rows.column("offset").combine_chunks()
         if rows.num_rows > 1:
             new = pc.not_equal(offsets.slice(1), offsets.slice(0, len(offsets) - 1))
             rows = rows.filter(pa.concat_arrays([pa.array([True]), new]))
-        yield from rows.cast(self.schema).to_batches(max_chunksize=10_000)
+        yield from rows.to_batches(max_chunksize=10_000)
 
 
 class TopicSource(DataSource):

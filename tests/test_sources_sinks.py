@@ -2,8 +2,12 @@
 
 import json
 import os
+import subprocess
+import sys
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +147,23 @@ def test_every_tweet_is_written(spark, sf0001, scratch, monkeypatch):
     written = spark.read.parquet(f"{scratch}/tweet_user_join/out-tweets")
     every = tweets.tweet_fields(tweets.read_archive(spark, sf0001))
     assert written.count() == every.count() > 0
+
+
+def test_few_records_of_a_large_file_take_little_memory(scratch):
+    rows, path = 200_000, scratch + "/topic.parquet"
+    pq.write_table(pa.table({
+        "key": pa.nulls(rows, pa.binary()), "value": pa.array([b"%0200d" % i for i in range(rows)]),
+        "topic": pa.array(["t"] * rows), "partition": pa.array([0] * rows, pa.int32()), "offset": pa.array(range(rows)),
+        "timestamp": pa.array([0] * rows, pa.timestamp("us", "UTC"))}), path)
+    index = pa.table({"topic": ["t"], "partition": [0], "file": [path], "first": [0], "last": [rows - 1], "start": [0]})
+    pq.write_table(index, scratch + "/index.parquet")
+    # A process of its own, so that only this read counts.
+    code = f"""if True:
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+        from streamtable.sources import offsets
+        reader = offsets.TopicReader({{"limit": "10", "index": {scratch + "/index.parquet"!r}}}, to_arrow_schema(offsets.ENVELOPE))
+        found = pa.Table.from_batches(reader.read(offsets.OffsetRange("t", 0, 150_000, 150_010, [{path!r}])))
+        assert found["offset"].to_pylist() == list(range(150_000, 150_010))
+        print(pa.default_memory_pool().max_memory())"""
+    assert int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout) < 15_000_000
