@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamtable.operators.joins import as_of_join
+from streamtable.operators.slices import cuts_before
 from streamtable.operators.tables import latest_by_key
 
 KEYS = st.sampled_from(["a", "b", "c", None])
@@ -85,3 +86,13 @@ def test_interval_join_matches_model(spark, left, right, before, after):
     assert sorted(map(tuple, pairs.select("a", "b").collect())) == sorted(
         (i, j) for i, (k, t) in enumerate(left) for j, (m, u) in enumerate(right)
         if k is not None and k == m and t - before[1] <= u <= t + after[1])
+
+
+def test_place_among_cuts_is_found_in_few_steps(spark):
+    cuts = list(range(0, 510, 2))
+    rows = spark.createDataFrame([(t, c) for c in (cuts, cuts[:3], []) for t in (-1, 0, 1, 4, 507, 508, 900)] + [(5, None)],
+                                 "at long, _cuts array<long>")
+    got = rows.select("at", "_cuts", cuts_before(F.col("at")), cuts_before(F.col("at"), reached=True)).collect()
+    assert len(got) == 22
+    for at, some, before, reached in got:
+        assert (before, reached) == ((None, None) if some is None else (sum(c < at for c in some), sum(c <= at for c in some)))
