@@ -23,7 +23,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Bytes of a word that are read as one sequence; longer words are cut.
 SEQUENCE = 24
 #: Words whose probabilities a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 UNDETERMINED = "und"
 
 LABELS = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]

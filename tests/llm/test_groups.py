@@ -1,9 +1,11 @@
 """Groups, repeats, benchmark hits, licences and archives against plain models."""
 
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamtable.llm import decontaminate, embeddings, jaccard, licenses, repeats, tables, warc
@@ -61,6 +63,20 @@ def test_near_copies_against_all_pairs(spark, size, percent):
     assert jaccard.similar_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_many_texts_are_indexed_in_bounded_memory():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["river", "stone", "light", "of", "a", "winter"], k=400)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(len(jaccard.block_index(piece.column("text"), 5, 80)[0]) for piece in tables.pieces(batch, "text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 100_000_000
+
+
 def test_repeats_against_a_model(spark):
     rng = random.Random(4)
     shared = ["".join(rng.choices("abcé ", k=k)) for k in (40, 130, 300)]
