@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from streamtable.config import shared_folder
 from streamtable.llm import decontaminate, embeddings, jaccard, licenses, repeats, tables, warc
 from streamtable.llm.tables import connected_components
 
@@ -222,6 +223,18 @@ def test_stored_tables_leave_nothing_shuffled_behind(spark, tmp_path):
     assert got == {k: sum(range(k, 1000, 100)) for k in range(100)}
 
 
+def test_grouping_leaves_only_its_result_on_disk(spark):
+    def folders():
+        return {f.name for f in Path(shared_folder(spark).removeprefix("file:"), "streamtable").glob("*")}
+
+    before = folders()
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "else")], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.similar_documents(spark, docs).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+    assert len(folders() - before) == 1
+
+
 def test_repeats_are_found_within_bounded_disk(spark, monkeypatch):
     names = []
     monkeypatch.setattr(repeats, "stored_parts", lambda spark, parts, name: names.append((name, len(parts))) or
