@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtable.llm.tables import stored
+from streamtable.llm.tables import only_result_stays, stored
 
 #: Words of a shared passage, and of the runs that are hashed.
 WINDOW, GRAM = 13, 5
@@ -65,6 +65,7 @@ def windows(found: Column, sizes: list[int]) -> Column:
         start.alias("start"), F.lit(size).alias("size"), F.array_join(F.slice(found, start, size), " ").alias("words")))
 
 
+@only_result_stays
 def benchmark_hits(spark: SparkSession, docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                    item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_words``, ``n_hit``, ``items``, ``contaminated``.
@@ -91,7 +92,9 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, items: DataFrame, key:
         F.size(w).cast("long").alias("n_words"), prints(w).alias("prints"))).alias("x"))
         .select("id", "row", "x.*"), "fingerprints")
     wanted = tests.select(F.explode(bind(F.col("words"), prints)).alias("print")).distinct()
-    near = rows.select("row", F.explode("prints").alias("print")).join(wanted, "print", "left_semi").select("row").distinct()
+    # Stored, the few rows have a known size, so texts need no shuffle to meet them.
+    near = stored(spark, rows.select("row", F.explode("prints").alias("print")).join(wanted, "print", "left_semi")
+                  .select("row").distinct(), "suspects")
 
     long = tests.where(F.size("words") >= WINDOW).select("item", F.explode(windows(F.col("words"), [WINDOW])).alias("x"))
     whole = tests.where(F.size("words") < WINDOW).select("item", F.array_join("words", " ").alias("words"))

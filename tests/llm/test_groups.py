@@ -235,6 +235,33 @@ def test_grouping_leaves_only_its_result_on_disk(spark):
     assert len(folders() - before) == 1
 
 
+def test_only_likely_copies_have_their_shingles_stored(spark, monkeypatch):
+    rows = {}
+
+    def counted(spark, df, name):
+        result = tables.stored(spark, df, name)
+        rows[name] = rows.get(name, 0) + result.count()
+        return result
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [passage + " " + " ".join(f"w{k}x{i}" for i in range(40)) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " more"])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.similar_documents(spark, docs, size=5, percent=80).collect()}
+    assert got == {**{i: i for i in range(20)}, 20: 3}
+    assert rows["shingles"] == 2
+
+
+def test_copies_are_grouped_by_their_own_texts_when_keys_repeat(spark):
+    def text(*parts):
+        return " ".join(f"{part}{i}" for part in parts for i in range(40))
+
+    rows = [(5, text("a", "b")), (5, text("a", "c")), (3, text("a", "b") + " more"), (9, text("a", "c") + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in jaccard.similar_documents(spark, docs, size=5, percent=80).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (9, 5)]
+
+
 def test_repeats_are_found_within_bounded_disk(spark, monkeypatch):
     names = []
     monkeypatch.setattr(repeats, "stored_parts", lambda spark, parts, name: names.append((name, len(parts))) or
