@@ -271,3 +271,16 @@ def test_repeats_are_found_within_bounded_disk(spark, monkeypatch):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.remove_repeats(spark, docs).collect()}
     assert got == {1: [], 2: [(1, 121)]}
     assert names == [("later-strings", tables.PARTS)]
+
+
+def test_repeated_strings_are_found_with_one_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(repeats, "stored_parts", lambda spark, parts, name: plans.extend(
+        p._jdf.queryExecution().executedPlan().toString() for p in parts) or tables.stored_parts(spark, parts, name))
+    passage = "".join(random.Random(8).choices("abcdef ", k=160))
+    # The first row comes twice: both keep the passage.
+    docs = spark.createDataFrame([(1, passage + "!"), (1, passage + "!"), (2, "?" + passage)], "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in repeats.remove_repeats(spark, docs).collect())
+    assert got == [(1, passage + "!"), (1, passage + "!"), (2, "?")]
+    # The other shuffle brings the results of a text together.
+    assert len(plans) == tables.PARTS and all(plan.count("Exchange hashpartitioning") == 2 for plan in plans)
